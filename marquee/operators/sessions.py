@@ -33,29 +33,41 @@ def debounce(
     """``client_id, ts, query, events``: one row per burst of ``events``.
 
     ``events`` holds ``event_id, client_id, ts, query``; repeated deliveries of
-    an event id count once. ``chunk_ms`` must exceed ``gap_ms``.
+    an event id (identical rows) count once. ``chunk_ms`` must exceed ``gap_ms``.
+
+    One shuffle places each (client, chunk) in one partition, sorted by time;
+    repeated deliveries are then adjacent and are skipped there, bursts are
+    numbered by a running sum of burst starts, and the per-burst aggregate
+    reuses that partitioning. Only edge bursts take a second, small shuffle.
     """
     if chunk_ms <= gap_ms:
         raise ValueError("chunk_ms must exceed gap_ms")
     gap_us = gap_ms * 1000
-    distinct = events.select("event_id", "client_id", "ts", "query").dropDuplicates(["event_id"])
-    chunked = distinct.withColumn("us", _micros(F.col("ts"))).withColumn(
-        "chunk", F.floor(F.col("us") / F.lit(chunk_ms * 1000))
+    rows = events.select(
+        "event_id",
+        "client_id",
+        "query",
+        _micros(F.col("ts")).alias("us"),
+    ).withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_ms * 1000)))
+    part = Window.partitionBy("client_id", "chunk")
+    in_chunk = part.orderBy("us", "event_id")
+    repeat = F.coalesce(F.lag("event_id").over(in_chunk) == F.col("event_id"), F.lit(False))
+    starts = F.coalesce(F.col("us") - F.lag("us").over(in_chunk) > gap_us, F.lit(True)).cast("int")
+    numbered = (
+        rows.withColumn("repeat", repeat)
+        .withColumn("start", starts)
+        .withColumn("burst", F.sum("start").over(in_chunk))
+        .withColumn("n_bursts", F.sum("start").over(part))
     )
-    in_chunk = Window.partitionBy("client_id", "chunk").orderBy("us", "event_id")
-    starts = F.coalesce(F.col("us") - F.lag("us").over(in_chunk) > gap_us, F.lit(True))
-    numbered = chunked.withColumn("burst", F.sum(starts.cast("int")).over(in_chunk))
     last_key = F.struct("us", "event_id")
     parts = numbered.groupBy("client_id", "chunk", "burst").agg(
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
+        F.max("n_bursts").alias("n_bursts"),
         F.max(last_key).alias("last_key"),
         F.max_by("query", last_key).alias("query"),
-        F.count(F.lit(1)).alias("events"),
-        F.max("burst").alias("_b"),
+        F.count(F.when(~F.col("repeat"), 1)).alias("events"),
+        F.min("us").alias("first_us"),
+        F.max("us").alias("last_us"),
     )
-    per_chunk = Window.partitionBy("client_id", "chunk")
-    parts = parts.withColumn("n_bursts", F.max("burst").over(per_chunk)).drop("_b")
     edge = (F.col("burst") == 1) | (F.col("burst") == F.col("n_bursts"))
     inner = parts.where(~edge)
     # Stitch edge bursts: two per chunk at most, ordered in time per client.

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.search import suggest
+from marquee.operators.search import suggest, suggestion_lists
 from marquee.operators.sessions import debounce
 from marquee.plans.common import catalog
-from marquee.plans.search import suggestion_lists
 from marquee.sources.tables import input_table
 
 
@@ -23,11 +22,10 @@ def debounce_search_terms(spark: SparkSession, folder: str, gap_ms: int = 300) -
 
 def burst_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Every debounced term with its ordered suggestions (empty lists kept)."""
-    bursts = debounce(keystrokes(spark, folder)).withColumn(
-        "burst_key", F.struct("client_id", "ts")
+    bursts = debounce(keystrokes(spark, folder))
+    return suggestion_lists(catalog(spark, folder), bursts).select(
+        "client_id", "ts", "query", "suggestions"
     )
-    lists = suggestion_lists(catalog(spark, folder), bursts.select("burst_key", "query"), "burst_key")
-    return bursts.join(lists, "burst_key").select("client_id", "ts", "query", "suggestions")
 
 
 def zero_result_terms(spark: SparkSession, folder: str) -> DataFrame:

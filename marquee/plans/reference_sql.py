@@ -9,9 +9,16 @@ and the tests compare the jobs' results with them. Distances use a dense
 sparse Spark path.
 """
 
-# Typing, eligibility and the catalog rows of film_rows.
-CATALOG_CTES = r"""
-typed AS (
+
+def _row_ctes(source: str, p: str = "") -> str:
+    """Typing, eligibility and de-duplication of the raw rows of ``source``.
+
+    Defines ``{p}typed``, ``{p}reasons``, ``{p}elig``, ``{p}conflicted`` and
+    ``{p}crow`` (the distinct eligible rows whose id is on no other one).
+    """
+    return (
+        r"""
+{p}typed AS (
   SELECT r.*,
     CASE WHEN regexp_full_match(trim(vote_average, ' \t\n\r' || chr(11) || chr(12)),
            '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:[+-]?inf(inity)?|nan)')
@@ -26,8 +33,8 @@ typed AS (
       || '-' || lpad(coalesce(NULLIF(regexp_extract(trim(release_date, ' \t\n\r' || chr(11) || chr(12)), '(?s)^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?$', 3), ''), '1'), 2, '0')
       || '-' || lpad(coalesce(NULLIF(regexp_extract(trim(release_date, ' \t\n\r' || chr(11) || chr(12)), '(?s)^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?$', 5), ''), '1'), 2, '0')
       AS DATE))::INTEGER AS t_release_year
-  FROM film_rows r),
-reasons AS (
+  FROM {source} r),
+{p}reasons AS (
   SELECT *, CASE
     WHEN NOT coalesce(isfinite(t_vote_average) AND t_vote_average <> 0, false) THEN 'bad_vote_average'
     WHEN NOT coalesce(status = 'Released', false) THEN 'bad_status'
@@ -36,10 +43,16 @@ reasons AS (
     WHEN t_runtime IS NULL THEN 'bad_runtime'
     WHEN NOT coalesce(isfinite(t_popularity) AND t_popularity <> 0, false) THEN 'bad_popularity'
     WHEN poster_path IS NULL THEN 'no_poster' END AS reason
-  FROM typed),
-elig AS (SELECT DISTINCT * EXCLUDE (reason) FROM reasons WHERE reason IS NULL),
-conflicted AS (SELECT id FROM elig GROUP BY id HAVING count(*) >= 2),
-crow AS (SELECT * FROM elig WHERE id NOT IN (SELECT id FROM conflicted)),
+  FROM {p}typed),
+{p}elig AS (SELECT DISTINCT * EXCLUDE (reason) FROM {p}reasons WHERE reason IS NULL),
+{p}conflicted AS (SELECT id FROM {p}elig GROUP BY id HAVING count(*) >= 2),
+{p}crow AS (SELECT * FROM {p}elig WHERE id NOT IN (SELECT id FROM {p}conflicted)),
+"""
+    ).replace("{p}", p).replace("{source}", source)
+
+
+# Typing, eligibility and the catalog rows of film_rows.
+CATALOG_CTES = _row_ctes("film_rows") + r"""
 catalog AS (
   SELECT id, title, t_vote_average AS vote_average, release_date, t_runtime AS runtime,
     coalesce(overview, 'NA') AS overview, poster_path, coalesce(genres, 'NA') AS genres
@@ -354,3 +367,42 @@ ranked AS (
 SELECT a.request_id, a.title, r.rank::INTEGER AS rank, r.id, CAST(r.d AS FLOAT) AS euclidean_distance
 FROM asked a JOIN ranked r USING (seed_id) WHERE r.rank <= 9
 """
+
+# Films only in later snapshots, typed and tokenized like catalog rows, then
+# scaled with the vocabulary and ranges fitted on the catalog.
+NEW_FILM_CTES = _row_ctes(
+    "(SELECT * EXCLUDE (snapshot_date) FROM film_updates WHERE id NOT IN (SELECT id FROM film_rows))", "new_"
+) + r"""
+new_blocks AS (
+  SELECT id, 'language' AS block, lower(coalesce(original_language, 'NA')) AS txt FROM new_crow
+  UNION ALL SELECT id, 'genre', lower(coalesce(genres, 'NA')) FROM new_crow
+  UNION ALL SELECT id, 'country', lower(coalesce(production_countries, 'NA')) FROM new_crow),
+new_cnt AS (
+  SELECT id, block, token, count(*) AS n FROM (
+    SELECT id, block, unnest(list_filter(string_split(txt, ','), lambda x: x <> '')) AS token FROM new_blocks)
+  GROUP BY ALL),
+new_raw AS (
+  SELECT c.id, v.idx, c.n::DOUBLE AS value FROM new_cnt c JOIN vocab v ON v.block = c.block AND v.token = c.token
+  UNION ALL
+  SELECT id, (SELECT count(*) FROM tags)::INTEGER + pos, value FROM (
+    SELECT id, unnest([0, 1, 2, 3, 4]) AS pos,
+      unnest([t_vote_average::DOUBLE, t_release_year::DOUBLE, t_revenue::DOUBLE, t_runtime::DOUBLE, t_popularity::DOUBLE]) AS value
+    FROM new_crow)),
+new_grid AS (
+  SELECT k.id, r.idx, CASE WHEN r.hi = r.lo THEN 0.5 ELSE (coalesce(c.value, 0) - r.lo) / (r.hi - r.lo) END AS x
+  FROM (SELECT id FROM new_crow) k CROSS JOIN rng r LEFT JOIN new_raw c ON c.id = k.id AND c.idx = r.idx)
+"""
+
+TRANSFORM_NEW_FILMS_SQL = _with(CATALOG_CTES, FEATURE_CTES, NEW_FILM_CTES) + """
+SELECT id, idx, x AS value FROM new_grid WHERE x <> 0
+"""
+
+NEW_FILM_NEIGHBORS_SQL = _with(CATALOG_CTES, FEATURE_CTES, NEW_FILM_CTES) + """
+, dist AS (
+  SELECT q.id AS new_id, a.id, sqrt(sum((a.x - q.x) * (a.x - q.x))) AS d
+  FROM grid a JOIN new_grid q USING (idx) GROUP BY q.id, a.id),
+ranked AS (
+  SELECT new_id, d.id, d.d, row_number() OVER (PARTITION BY new_id ORDER BY CAST(d.d AS FLOAT), o.o1, o.o2, d.id) AS rank
+  FROM dist d JOIN ord o ON o.id = d.id)
+SELECT new_id, rank::INTEGER AS rank, id, CAST(d AS FLOAT) AS euclidean_distance FROM ranked WHERE rank <= 8
+"""

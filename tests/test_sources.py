@@ -66,3 +66,18 @@ def test_cards(spark, rating, label, stars):
     full, half, empty = star_counts(F.col("r"))
     row = df.select(rating_label(F.col("r")).alias("l"), full, half, empty).first()
     assert row[0] == label and tuple(row[1:]) == stars
+
+
+def test_catalog_export_round_trip(spark, data_dir):
+    import os
+
+    from marquee.plans.catalog import parse_catalog_csv
+    from marquee.sources.tables import input_table
+    from marquee.spec import RAW_COLUMNS
+
+    folder = os.path.join(data_dir, "odd")
+    got = parse_catalog_csv(spark, folder)
+    blank_is_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in RAW_COLUMNS]
+    want = input_table(spark, folder, "film_rows").select(*blank_is_null)
+    assert got.columns == list(RAW_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -406,3 +406,44 @@ ranked AS (
   FROM dist d JOIN ord o ON o.id = d.id)
 SELECT new_id, rank::INTEGER AS rank, id, CAST(d AS FLOAT) AS euclidean_distance FROM ranked WHERE rank <= 8
 """
+
+EXPORT_SUGGESTIONS_JSON_SQL = _with(CATALOG_CTES, SEARCH_CTES) + """
+SELECT sr.request_id, coalesce(l.suggestions, []::VARCHAR[]) AS suggestions
+FROM sr LEFT JOIN (
+  SELECT request_id, list(title ORDER BY rank) AS suggestions FROM sugg GROUP BY request_id) l USING (request_id)
+"""
+
+BURST_SUGGESTIONS_SQL = _with(CATALOG_CTES) + r"""
+, e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM search_keystrokes) WHERE rn = 1),
+o AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 300000 THEN 1 ELSE 0 END AS s
+  FROM e WINDOW w AS (PARTITION BY client_id ORDER BY ts, event_id)),
+b AS (SELECT *, sum(s) OVER (PARTITION BY client_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS burst FROM o),
+l AS (SELECT *, row_number() OVER (PARTITION BY client_id, burst ORDER BY ts DESC, event_id DESC) AS back FROM b),
+bursts AS (SELECT client_id, ts, query FROM l WHERE back = 1),
+terms AS (
+  SELECT DISTINCT query, '%' || lower(query) || '%' AS p FROM bursts
+  WHERE query IS NOT NULL AND query <> '' AND regexp_full_match('%' || lower(query) || '%', '(?s)([^\\]|\\[%_\\])*')),
+pairs AS (SELECT DISTINCT title, vote_average FROM catalog WHERE title IS NOT NULL),
+ranked AS (
+  SELECT query, title, rank FROM (
+    SELECT t.query, c.title, row_number() OVER (PARTITION BY t.query ORDER BY c.vote_average DESC, c.title) AS rank
+    FROM terms t JOIN pairs c ON lower(c.title) LIKE t.p ESCAPE '\')
+  WHERE rank <= 10),
+lists AS (SELECT query, list(title ORDER BY rank) AS suggestions FROM ranked GROUP BY query)
+SELECT b.client_id, b.ts, b.query, coalesce(l.suggestions, []::VARCHAR[]) AS suggestions
+FROM bursts b LEFT JOIN lists l ON l.query = b.query
+"""
+
+# Each client's latest burst closed by the final watermark (largest ts minus
+# two minutes), with that burst's suggestions.
+LATEST_SUGGESTIONS_SQL = BURST_SUGGESTIONS_SQL.replace(
+    "SELECT b.client_id, b.ts, b.query, coalesce(l.suggestions, []::VARCHAR[]) AS suggestions\n"
+    "FROM bursts b LEFT JOIN lists l ON l.query = b.query",
+    """, closed AS (
+  SELECT * FROM bursts
+  WHERE epoch_us(ts) + 300000 < (SELECT epoch_us(max(ts)) FROM search_keystrokes) - 120000000),
+latest AS (SELECT client_id, arg_max(query, ts) AS query, max(ts) AS ts FROM closed GROUP BY client_id),
+latest_q AS (SELECT c.client_id, c.query FROM closed c JOIN latest l ON l.client_id = c.client_id AND l.ts = c.ts)
+SELECT q.client_id, r.rank::INTEGER AS rank, r.title FROM latest_q q JOIN ranked r ON r.query = q.query""",
+)

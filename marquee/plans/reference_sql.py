@@ -447,3 +447,5 @@ latest AS (SELECT client_id, arg_max(query, ts) AS query, max(ts) AS ts FROM clo
 latest_q AS (SELECT c.client_id, c.query FROM closed c JOIN latest l ON l.client_id = c.client_id AND l.ts = c.ts)
 SELECT q.client_id, r.rank::INTEGER AS rank, r.title FROM latest_q q JOIN ranked r ON r.query = q.query""",
 )
+
+TAG_TOKENS_SQL = _with(CATALOG_CTES, FEATURE_CTES) + "SELECT id, block, tokens FROM tok\n"

@@ -39,12 +39,20 @@ def seed_row(catalog: DataFrame, title: str | None) -> DataFrame:
     return catalog.where(F.col("title") == F.lit(title)).orderBy(integer_order_key("id")).limit(1)
 
 
-def distances_to_seed(catalog: DataFrame, title: str | None) -> DataFrame:
+def seed_row_by_id(catalog: DataFrame, seed_id: str | None) -> DataFrame:
+    """The catalog row with id ``seed_id`` (no row when there is none)."""
+    if seed_id is None:
+        return catalog.limit(0)
+    return catalog.where(F.col("id") == F.lit(seed_id)).limit(1)
+
+
+def distances_to_seed(catalog: DataFrame, title: str | None, seed: DataFrame | None = None) -> DataFrame:
     """Every catalog row with its double distance to the seed of ``title``.
 
-    The seed is a single row, broadcast to the scan of the catalog.
+    The seed is a single row, broadcast to the scan of the catalog. Pass
+    ``seed`` (a one-row catalog frame) to start from a chosen row instead.
     """
-    seed = seed_row(catalog, title).select(
+    seed = (seed if seed is not None else seed_row(catalog, title)).select(
         F.col("id").alias("seed_id"), F.col("features").alias("seed_features")
     )
     return catalog.crossJoin(F.broadcast(seed)).withColumn(
@@ -52,9 +60,13 @@ def distances_to_seed(catalog: DataFrame, title: str | None) -> DataFrame:
     )
 
 
-def recommend(catalog: DataFrame, title: str | None, k: int = K) -> DataFrame:
-    """The seed of ``title`` and its ``k - 1`` nearest catalog rows, ranked."""
-    scored = distances_to_seed(catalog, title)
+def recommend(catalog: DataFrame, title: str | None, k: int = K, seed: DataFrame | None = None) -> DataFrame:
+    """The seed of ``title`` and its ``k - 1`` nearest catalog rows, ranked.
+
+    With ``seed`` (see ``seed_row_by_id``) the results start from that row,
+    which picks one film among several sharing a title.
+    """
+    scored = distances_to_seed(catalog, title, seed)
     is_seed = F.col("id") == F.col("seed_id")
     order = [
         F.col("is_seed").desc(),

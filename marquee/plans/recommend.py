@@ -18,6 +18,7 @@ from marquee.operators.recommend import (
     distances_to_seed,
     neighbor_table,
     recommend,
+    seed_row_by_id,
     title_seeds,
 )
 from marquee.plans.common import built_catalog, catalog, film_rows
@@ -59,6 +60,32 @@ def recommend_title(spark: SparkSession, folder: str, title: str | None = None)
     return recommend(catalog(spark, folder), title)
 
 
+def recommend_by_id(spark: SparkSession, folder: str, seed_id: str | None = None) -> DataFrame:
+    """Like ``recommend_title`` but seeded by a catalog id.
+
+    By default the seed is the last-ranked film of the most requested
+    ambiguous title, one that a request by title can never reach.
+    """
+    cat = catalog(spark, folder)
+    if seed_id is None:
+        seed_id = _unreachable_film(spark, folder)
+    return recommend(cat, None, seed=seed_row_by_id(cat, seed_id))
+
+
+def _unreachable_film(spark: SparkSession, folder: str) -> str | None:
+    cat = catalog(spark, folder)
+    shared = title_seeds(cat).where(F.col("films") >= 2).select("title")
+    asked = rec_requests(spark, folder).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    row = (
+        cat.join(shared, "title")
+        .join(asked, "title", "left")
+        .orderBy(F.desc_nulls_last("n"), "title", integer_order_key("id").desc())
+        .select("id")
+        .first()
+    )
+    return row["id"] if row else None
+
+
 def distance_to_seed(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Every catalog film's distance to the seed of ``title``."""
     title = popular_title(spark, folder) if title is None else title

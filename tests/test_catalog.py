@@ -72,3 +72,13 @@ def test_partitioning_does_not_change_features(golden_raw):
     b = {r.id: dict(r.features) for r in CatalogBuild(golden_raw.repartition(5)).catalog.collect()}
     assert a == b
     assert F is not None
+
+
+def test_seed_by_id_puts_that_row_first(golden_raw):
+    from marquee.operators.recommend import seed_row_by_id
+
+    cat = CatalogBuild(golden_raw).catalog.cache()
+    rows = recommend(cat, None, seed=seed_row_by_id(cat, "6")).collect()
+    assert [r.id for r in rows][:2] == ["6", "1"]
+    assert rows[0].is_seed and rows[1].euclidean_distance == 0.0
+    assert recommend(cat, None, seed=seed_row_by_id(cat, "404")).count() == 0

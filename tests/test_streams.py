@@ -34,3 +34,38 @@ def test_debounce_stream_emits_closed_bursts_once(spark, data_dir):
     final_watermark = events.agg(F.max("ts")).first()[0].timestamp() - 120
     batch = debounce(events).where(F.unix_micros("ts") + 300_000 < F.lit(int(final_watermark * 1_000_000)))
     assert streamed == _rows(batch)
+
+
+def test_debounce_stream_over_several_files(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
+
+    def at(ms):
+        return t0 + dt.timedelta(milliseconds=ms)
+
+    files = [
+        [(1, 1, at(0), "a"), (2, 1, at(100), "al"), (3, 1, at(200), "alp"), (4, 2, at(0), "x")],
+        # a repeated delivery of event 2, a new burst for client 1, client 2 continues
+        [(2, 1, at(100), "al"), (5, 1, at(5000), "b"), (6, 2, at(250), "xy")],
+        # a late arrival within the delay, then an event that closes everything
+        [(7, 2, at(4000), "xyz"), (8, 3, at(600_000), "zz")],
+    ]
+    import tempfile
+
+    import pandas as pd
+
+    flat = tempfile.mkdtemp(prefix="keys-")
+    for i, rows in enumerate(files):
+        frame = pd.DataFrame(rows, columns=["event_id", "client_id", "ts", "query"])
+        frame["ts"] = pd.to_datetime(frame["ts"]).dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+        frame.to_parquet(f"{flat}/keys-{i}.parquet", index=False)
+    out, cp = scratch_path(spark, "m-out"), scratch_path(spark, "m-cp")
+    got = _rows(ks.run_debounce(spark, flat, out, cp, delay="10 seconds", table="keys-*"))
+    want = [
+        (1, at(200), "alp", 3),
+        (1, at(5000), "b", 1),
+        (2, at(250), "xy", 2),
+        (2, at(4000), "xyz", 1),
+    ]
+    assert got == sorted(want)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import CatalogSplit, fill_missing
-from marquee.operators.features import FeatureModel
+from marquee.operators.features import FeatureModel, feature_maps
 from marquee.spec import CATALOG_COLUMNS, DEFAULT_SPEC, FeatureSpec
 
 
@@ -36,16 +36,12 @@ class CatalogBuild:
         self.rows = rows
         self.rejected = split.rejected
         self.model = FeatureModel(model_rows(rows, spec), spec)
-        self.cells = self.model.scaled_cells(self.model.raw_cells)
+        self.cells = self.model.scaled_cells()
 
     @property
     def catalog(self) -> DataFrame:
         """The processed catalog, one row per catalog film, key ``id``."""
-        maps = self.cells.groupBy("id").agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("idx", "value")))).alias(
-                "features"
-            )
-        )
+        maps = feature_maps(self.cells)
         display = fill_missing(self.rows).select(
             "id",
             "title",

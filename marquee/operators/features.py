@@ -8,7 +8,9 @@ scaling to 0.5. Vectors are stored sparse, as ``map<int,double>``.
 
 Everything is computed in long form, ``(id, idx, value)`` cells, so that one
 aggregate fits all vocabularies and one fits all ranges; both aggregates
-combine map-side, so a token carried by most rows costs no skew.
+combine map-side, so a token carried by most rows costs no skew. The fitted
+model is two small tables: the vocabulary ``(block, token, total, idx)`` and
+the ranges ``(idx, lo, hi)``.
 """
 
 from __future__ import annotations
@@ -54,130 +56,43 @@ def tag_counts(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     return per_block.select("id", "block", F.inline(token_counts(F.col("tokens"))))
 
 
-class FeatureModel:
-    """Vocabularies and per-dimension ranges fitted on a set of catalog rows.
+def fit_vocabulary(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """The vocabulary and dimension layout: ``block, token, total, idx``.
 
-    ``rows`` must have a unique ``id``, the tag source columns and the five
-    typed numeric columns named as in ``spec.numeric``.
+    Tokens of each block by total count descending, then token; blocks in
+    layout order; then one ``numeric`` row per numeric attribute. The
+    vocabulary is the set of distinct tokens, a fitted model far smaller than
+    the rows, so one ordered pass numbers it.
     """
-
-    def __init__(self, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC):
-        self.spec = spec
-        counts = tag_counts(rows, spec)
-        self.counts_long = counts
-        n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
-        totals = counts.groupBy("block", "token").agg(F.sum("count").cast("bigint").alias("total"))
-        # The vocabulary is the distinct tokens: a fitted model, far smaller than
-        # the rows, so one ordered pass assigns the dense dimension indices.
-        order = Window.orderBy(_block_order(spec), F.desc("total"), F.col("token"))
-        tags = totals.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-        width = tags.agg(F.count(F.lit(1)).cast("int").alias("n_tags"))
-        numeric = F.array(
-            *[
-                F.struct(F.lit(name).alias("token"), F.lit(i).alias("pos"))
-                for i, name in enumerate(spec.numeric)
-            ]
-        )
-        numeric_rows = (
-            width.crossJoin(n_rows)
-            .select(F.inline(numeric), "n_tags", "n_rows")
-            .select(
-                F.lit("numeric").alias("block"),
-                "token",
-                F.col("n_rows").cast("bigint").alias("total"),
-                (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"),
-            )
-        )
-        # The fitted model is small and read by every later step: checkpoint
-        # it to the shared folder so no step recomputes the fit.
-        self.vocabulary = (
-            tags.select("block", "token", "total", "idx").unionByName(numeric_rows).checkpoint()
-        )
-        self._n_rows = n_rows
-        self._width = self.vocabulary.where(F.col("block") != "numeric").agg(
-            F.count(F.lit(1)).cast("int").alias("n_tags")
-        )
-        self.raw_cells = self.raw_vectors(rows)
-        self.ranges = self._fit_ranges(self.raw_cells, n_rows).checkpoint()
-
-    def raw_vectors(self, rows: DataFrame) -> DataFrame:
-        """Unscaled cells ``(id, idx, value)`` of ``rows``; numeric cells always present.
-
-        Tokens missing from the vocabulary are ignored.
-        """
-        counts = tag_counts(rows, self.spec)
-        vocab = self.vocabulary.where(F.col("block") != "numeric").select("block", "token", "idx")
-        tag_cells = counts.join(vocab, ["block", "token"]).select(
-            "id", "idx", F.col("count").cast("double").alias("value")
-        )
-        numeric = F.array(
-            *[
-                F.struct(F.lit(i).alias("pos"), F.col(name).cast("double").alias("value"))
-                for i, name in enumerate(self.spec.numeric)
-            ]
-        )
-        numeric_cells = (
-            rows.select("id", F.inline(numeric))
-            .crossJoin(F.broadcast(self._width))
-            .select("id", (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"), "value")
-        )
-        return tag_cells.unionByName(numeric_cells)
-
-    @staticmethod
-    def _fit_ranges(cells: DataFrame, n_rows: DataFrame) -> DataFrame:
-        stats = cells.groupBy("idx").agg(
-            F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n")
-        )
-        absent = F.col("n") < F.col("n_rows")
-        return stats.crossJoin(F.broadcast(n_rows)).select(
-            "idx",
-            F.when(absent, F.least("lo", F.lit(0.0))).otherwise(F.col("lo")).alias("lo"),
-            F.when(absent, F.greatest("hi", F.lit(0.0))).otherwise(F.col("hi")).alias("hi"),
-        )
-
-    def scaled_cells(self, cells: DataFrame) -> DataFrame:
-        """Scale raw cells with the fitted ranges; keep the non-zero ones.
-
-        Absent cells are 0 raw; they scale to 0 for every dimension where some
-        row lacks the token, which is every dimension they can be absent from.
-        """
-        scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.5)).otherwise(
-            (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))
-        )
-        return (
-            cells.join(self.ranges, "idx")
-            .select("id", "idx", scaled.alias("value"))
-            .where(F.col("value") != 0)
-        )
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scaled sparse cells ``(id, idx, value)`` of ``rows`` (fitted or new)."""
-        return self.scaled_cells(self.raw_vectors(rows))
-
-
-def to_feature_maps(cells: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, features)`` with one sparse map per id of ``ids``; empty when all zero."""
-    maps = cells.groupBy("id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("idx", "value")))).alias(
-            "features"
-        )
+    n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = tag_counts(rows, spec).groupBy("block", "token").agg(F.sum("count").cast("bigint").alias("total"))
+    order = Window.orderBy(_block_order(spec), F.desc("total"), F.col("token"))
+    tags = totals.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
+    width = tags.agg(F.count(F.lit(1)).cast("int").alias("n_tags"))
+    numeric = F.array(
+        *[F.struct(F.lit(name).alias("token"), F.lit(i).alias("pos")) for i, name in enumerate(spec.numeric)]
     )
-    empty = F.create_map().cast("map<int,double>")
-    return ids.select("id").join(maps, "id", "left").select(
-        "id", F.coalesce("features", empty).alias("features")
+    numeric_rows = (
+        width.crossJoin(n_rows)
+        .select(F.inline(numeric), "n_tags", "n_rows")
+        .select(
+            F.lit("numeric").alias("block"),
+            "token",
+            F.col("n_rows").cast("bigint").alias("total"),
+            (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"),
+        )
     )
+    return tags.select("block", "token", "total", "idx").unionByName(numeric_rows)
 
 
-def apply_model(rows: DataFrame, vocabulary: DataFrame, ranges: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Scaled non-zero cells ``(id, idx, value)`` of rows the model was not fitted on.
+def raw_cells(rows: DataFrame, vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Unscaled cells ``(id, idx, value)`` of ``rows``; numeric cells always present.
 
-    Tokens missing from the vocabulary are ignored, values may fall outside
-    [0, 1], and a dimension the row lacks still gets a cell when its fitted
-    range maps a raw 0 to a non-zero value.
+    Tokens missing from the vocabulary are ignored.
     """
     tag_vocab = vocabulary.where(F.col("block") != "numeric").select("block", "token", "idx")
     width = tag_vocab.agg(F.count(F.lit(1)).cast("int").alias("n_tags"))
-    tag_cells = tag_counts(rows, spec).join(tag_vocab, ["block", "token"]).select(
+    tag_part = tag_counts(rows, spec).join(tag_vocab, ["block", "token"]).select(
         "id", "idx", F.col("count").cast("double").alias("value")
     )
     numeric = F.array(
@@ -186,14 +101,74 @@ def apply_model(rows: DataFrame, vocabulary: DataFrame, ranges: DataFrame, spec:
             for i, name in enumerate(spec.numeric)
         ]
     )
-    numeric_cells = (
+    numeric_part = (
         rows.select("id", F.inline(numeric))
         .crossJoin(F.broadcast(width))
         .select("id", (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"), "value")
     )
-    present = tag_cells.unionByName(numeric_cells)
+    return tag_part.unionByName(numeric_part)
+
+
+def fit_ranges(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """``idx, lo, hi`` over all rows, counting absent cells as 0."""
+    n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
+    stats = cells.groupBy("idx").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
+    absent = F.col("n") < F.col("n_rows")
+    return stats.crossJoin(F.broadcast(n_rows)).select(
+        "idx",
+        F.when(absent, F.least("lo", F.lit(0.0))).otherwise(F.col("lo")).alias("lo"),
+        F.when(absent, F.greatest("hi", F.lit(0.0))).otherwise(F.col("hi")).alias("hi"),
+    )
+
+
+def scale_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Scale cells with fitted ranges (0.5 where hi = lo); keep the non-zero ones."""
+    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.5)).otherwise(
+        (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    )
+    return (
+        cells.join(ranges, "idx")
+        .select("id", "idx", scaled.alias("value"))
+        .where(F.col("value") != 0)
+    )
+
+
+class FeatureModel:
+    """Vocabulary and per-dimension ranges fitted on a set of catalog rows.
+
+    ``rows`` must have a unique ``id``, the tag source columns and the five
+    typed numeric columns named as in ``spec.numeric``. The fitted tables are
+    checkpointed to the shared folder, so no later step recomputes the fit.
+    """
+
+    def __init__(self, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC):
+        self.spec = spec
+        self.vocabulary = fit_vocabulary(rows, spec).checkpoint()
+        self.raw_cells = raw_cells(rows, self.vocabulary, spec)
+        self.ranges = fit_ranges(self.raw_cells, rows).checkpoint()
+
+    def scaled_cells(self) -> DataFrame:
+        """Scaled non-zero cells of the fitted rows.
+
+        A fitted row lacks a token only where the token's range starts at 0,
+        so absent cells scale to 0 and need no row.
+        """
+        return scale_cells(self.raw_cells, self.ranges)
+
+
+def apply_model(rows: DataFrame, vocabulary: DataFrame, ranges: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scaled non-zero cells ``(id, idx, value)`` of rows the model was not fitted on.
+
+    Tokens missing from the vocabulary are ignored, values may fall outside
+    [0, 1], and a dimension the row lacks still gets a cell when its fitted
+    range maps a raw 0 to a non-zero value.
+    """
+    present = raw_cells(rows, vocabulary, spec)
     # Dimensions whose scaled value at raw 0 is not 0 (only possible for
-    # tokens every fitted row carried): the rows that lack them get a 0 cell.
+    # tokens every fitted row carried): rows that lack them get a 0 cell.
+    # There is at most one such dimension per vocabulary entry.
     zero_scaled_nonzero = ranges.where((F.col("lo") != 0) | (F.col("hi") == F.col("lo"))).select("idx")
     absent = (
         rows.select("id")
@@ -201,12 +176,11 @@ def apply_model(rows: DataFrame, vocabulary: DataFrame, ranges: DataFrame, spec:
         .join(present.select("id", "idx"), ["id", "idx"], "left_anti")
         .select("id", "idx", F.lit(0.0).alias("value"))
     )
-    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.5)).otherwise(
-        (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))
-    )
-    return (
-        present.unionByName(absent)
-        .join(ranges, "idx")
-        .select("id", "idx", scaled.alias("value"))
-        .where(F.col("value") != 0)
+    return scale_cells(present.unionByName(absent), ranges)
+
+
+def feature_maps(cells: DataFrame) -> DataFrame:
+    """``id, features``: one sparse map per id that has a non-zero cell."""
+    return cells.groupBy("id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("idx", "value")))).alias("features")
     )

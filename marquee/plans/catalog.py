@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.catalog import CatalogBuild, model_rows
 from marquee.operators.cleaning import (
     CatalogSplit,
     cast_numbers,
@@ -19,7 +18,7 @@ from marquee.operators.cleaning import (
     fill_missing,
     id_conflicts,
 )
-from marquee.operators.features import block_tokens, tag_counts
+from marquee.operators.features import block_tokens, raw_cells, tag_counts
 from marquee.operators.snapshots import merge_snapshots, snapshot_changes
 from marquee.plans.common import build_and_write, built_catalog, catalog, film_rows
 from marquee.session import scratch_path
@@ -42,7 +41,7 @@ def cast_catalog_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_films(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that pass the seven release, rating, popularity and completeness tests."""
-    return eligible_rows(CatalogSplit(film_rows(spark, folder)).typed)
+    return eligible_rows(CatalogSplit(film_rows(spark, folder), persist=False).typed)
 
 
 def fill_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,24 +74,25 @@ def quarantine_rejected_films(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected rows per reason, plus the number of accepted catalog rows."""
+    """Rejected rows per reason, plus the number of accepted catalog rows.
+
+    The report is a handful of rows; it is checkpointed so the parsed rows
+    can be released before it is returned.
+    """
     split = CatalogSplit(film_rows(spark, folder))
     rejected = split.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     accepted = split.rows.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("accepted").alias("reason"), "rows"
     )
-    return rejected.unionByName(accepted).select("reason", F.col("rows").cast("bigint"))
-
-
-def _tag_rows(spark: SparkSession, folder: str, spec=None):
-    build = CatalogBuild(film_rows(spark, folder), spec) if spec else CatalogBuild(film_rows(spark, folder))
-    return build, model_rows(build.rows, build.spec)
+    report = rejected.unionByName(accepted).select("reason", F.col("rows").cast("bigint")).checkpoint()
+    split.typed.unpersist()
+    return report
 
 
 def tag_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tag tokens of every catalog row and block (language, genre, country)."""
-    build, rows = _tag_rows(spark, folder)
-    return block_tokens(rows, build.spec)
+    built = built_catalog(spark, folder)
+    return block_tokens(built.rows, built.spec)
 
 
 def tag_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +102,10 @@ def tag_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per-row token counts with their dimension index."""
-    build, rows = _tag_rows(spark, folder)
-    vocab = build.model.vocabulary.where(F.col("block") != "numeric").select("block", "token", "idx")
+    built = built_catalog(spark, folder)
+    vocab = built.vocabulary.where(F.col("block") != "numeric").select("block", "token", "idx")
     return (
-        tag_counts(rows, build.spec)
+        tag_counts(built.rows, built.spec)
         .join(vocab, ["block", "token"])
         .select("id", "block", "token", "idx", F.col("count").cast("int"))
     )
@@ -113,8 +113,8 @@ def tag_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unscaled non-zero cells of every catalog row's feature vector."""
-    build = CatalogBuild(film_rows(spark, folder))
-    return build.model.raw_cells.where(F.col("value") != 0)
+    built = built_catalog(spark, folder)
+    return raw_cells(built.rows, built.vocabulary, built.spec).where(F.col("value") != 0)
 
 
 def feature_ranges(spark: SparkSession, folder: str) -> DataFrame:

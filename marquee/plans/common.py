@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.catalog import CatalogBuild
+from marquee.operators.catalog import CatalogBuild, model_rows
 from marquee.session import scratch_path
 from marquee.sources.tables import input_table, read_table, write_table
 from marquee.spec import DEFAULT_SPEC, FeatureSpec
@@ -14,11 +14,16 @@ from marquee.spec import DEFAULT_SPEC, FeatureSpec
 
 @dataclass
 class BuiltCatalog:
-    """A written catalog table and the model fitted for it."""
+    """A written catalog table, the model fitted for it and the rows it was fitted on.
+
+    ``rows`` are the catalog rows in the model's input shape (id, tag text,
+    typed numbers), checkpointed so later feature reports need no rebuild.
+    """
 
     path: str
     vocabulary: DataFrame
     ranges: DataFrame
+    rows: DataFrame
     spec: FeatureSpec
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -38,7 +43,8 @@ def build_and_write(
     """Build the catalog from ``raw`` and write it as a table at ``path``."""
     build = CatalogBuild(raw, spec)
     write_table(build.catalog, path, mode)
-    built = BuiltCatalog(path, build.model.vocabulary, build.model.ranges, spec)
+    rows = model_rows(build.rows, spec).checkpoint()
+    built = BuiltCatalog(path, build.model.vocabulary, build.model.ranges, rows, spec)
     build.unpersist()
     return built
 

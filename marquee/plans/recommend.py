@@ -13,7 +13,7 @@ from marquee.functions.cards import rating_label, star_counts
 from marquee.functions.parsing import integer_order_key
 from marquee.operators.catalog import model_rows
 from marquee.operators.cleaning import CatalogSplit
-from marquee.operators.features import apply_model
+from marquee.operators.features import apply_model, feature_maps
 from marquee.operators.recommend import (
     distances_to_seed,
     neighbor_table,
@@ -213,7 +213,7 @@ def _new_film_rows(spark: SparkSession, folder: str) -> DataFrame:
     updates = input_table(spark, folder, "film_updates")
     known = film_rows(spark, folder).select("id")
     fresh = updates.join(known, "id", "left_anti")
-    return CatalogSplit(fresh).rows
+    return CatalogSplit(fresh, persist=False).rows
 
 
 def transform_new_films(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,9 +228,7 @@ def new_film_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     built = built_catalog(spark, folder)
     new_rows = _new_film_rows(spark, folder)
     cells = apply_model(model_rows(new_rows, built.spec), built.vocabulary, built.ranges, built.spec)
-    maps = cells.groupBy("id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("idx", "value")))).alias("features")
-    )
+    maps = feature_maps(cells)
     empty = F.create_map().cast("map<int,double>")
     seeds = new_rows.select("id").join(maps, "id", "left").select(
         F.col("id").alias("seed"), F.coalesce("features", empty).alias("features")

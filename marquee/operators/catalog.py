@@ -23,12 +23,13 @@ class CatalogBuild:
     """Everything one catalog build derives from a raw export.
 
     ``rows`` (the distinct, unique-id eligible rows) are persisted because the
-    vocabulary fit, the range fit and the transform all read them.
+    vocabulary fit, the range fit and the transform all read them; the raw
+    export itself is scanned once.
     """
 
     def __init__(self, raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, persist: bool = True):
         self.spec = spec
-        split = CatalogSplit(raw, persist=persist)
+        split = CatalogSplit(raw)
         self.split = split
         rows = split.rows
         if persist:
@@ -61,4 +62,3 @@ class CatalogBuild:
 
     def unpersist(self) -> None:
         self.rows.unpersist()
-        self.split.typed.unpersist()

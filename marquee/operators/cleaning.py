@@ -97,11 +97,13 @@ class CatalogSplit:
     its 19 raw columns and a ``reason``.
     """
 
-    def __init__(self, raw: DataFrame, persist: bool = True):
-        typed = with_typed(raw).withColumn("reason", first_failure())
-        # Persisting the typed rows parses every value once for both the
-        # catalog and the rejects; it also keeps the optimizer from copying the
-        # parse expressions into every filter that tests the reason.
+    def __init__(self, raw: DataFrame, persist: bool = False):
+        # The reason comes out of a one-element explode: a filter on it cannot
+        # be pushed below the explode, so the optimizer does not copy the
+        # parse expressions into the filter and each value is parsed once.
+        typed = with_typed(raw).select("*", F.explode(F.array(first_failure())).alias("reason"))
+        # Persist only when both the catalog rows and the rejects are read
+        # and a second scan of the export costs more than caching it.
         if persist:
             typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         self.typed = typed

@@ -64,12 +64,12 @@ ord AS (
 """
 
 # Tag tokens, vocabulary, raw and scaled cells of the catalog rows.
-FEATURE_CTES = r"""
+_FEATURE_CTES = r"""
 blocks AS (
   SELECT id, 0 AS b, 'language' AS block, lower(coalesce(original_language, 'NA')) AS txt FROM crow
   UNION ALL SELECT id, 1, 'genre', lower(coalesce(genres, 'NA')) FROM crow
   UNION ALL SELECT id, 2, 'country', lower(coalesce(production_countries, 'NA')) FROM crow),
-tok AS (SELECT id, b, block, list_filter(string_split(txt, ','), lambda x: x <> '') AS tokens FROM blocks),
+tok AS (SELECT id, b, block, list_filter({pieces}, lambda x: x <> '') AS tokens FROM blocks),
 cnt AS (SELECT id, b, block, token, count(*) AS n
         FROM (SELECT id, b, block, unnest(tokens) AS token FROM tok) GROUP BY ALL),
 tags AS (SELECT b, block, token, sum(n) AS total FROM cnt GROUP BY ALL),
@@ -95,6 +95,12 @@ grid AS (
   FROM (SELECT id FROM crow) k CROSS JOIN rng r LEFT JOIN rawc c ON c.id = k.id AND c.idx = r.idx)
 """
 
+UNTRIMMED_PIECES = "string_split(txt, ',')"
+TRIMMED_PIECES = "list_transform(string_split(txt, ','), lambda x: trim(x, ' \t\n\r' || chr(11) || chr(12)))"
+FEATURE_CTES = _FEATURE_CTES.replace("{pieces}", UNTRIMMED_PIECES)
+TRIMMED_FEATURE_CTES = _FEATURE_CTES.replace("{pieces}", TRIMMED_PIECES)
+
+
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
@@ -449,3 +455,11 @@ SELECT q.client_id, r.rank::INTEGER AS rank, r.title FROM latest_q q JOIN ranked
 )
 
 TAG_TOKENS_SQL = _with(CATALOG_CTES, FEATURE_CTES) + "SELECT id, block, tokens FROM tok\n"
+
+# The processed catalog in long form: display columns, and its features as
+# (id, idx, value) cells; compare with the catalog's map exploded.
+CATALOG_DISPLAY_SQL = _with(CATALOG_CTES) + "SELECT * FROM catalog\n"
+CATALOG_FEATURES_SQL = _with(CATALOG_CTES, FEATURE_CTES) + "SELECT id, idx, x AS value FROM grid WHERE x <> 0\n"
+TRIMMED_CATALOG_FEATURES_SQL = (
+    _with(CATALOG_CTES, TRIMMED_FEATURE_CTES) + "SELECT id, idx, x AS value FROM grid WHERE x <> 0\n"
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parsing import integer_order_key
 from marquee.functions.vectors import sparse_distance
-from marquee.operators.neighbors import knn_join, sparse_parts
+from marquee.operators.neighbors import knn_join, knn_self_join, sparse_parts
 from marquee.spec import DISPLAY_COLUMNS
 
 K = 9
@@ -101,3 +101,15 @@ def neighbor_table(seed_vectors: DataFrame, catalog: DataFrame, k: int = K, incl
         "seed", F.lit(1).alias("rank"), F.col("seed").alias("id"), F.lit(0.0).alias("distance")
     )
     return first.unionByName(found.withColumn("rank", (F.col("rank") + 1).cast("int")))
+
+
+def self_neighbor_table(catalog: DataFrame, k: int = K) -> DataFrame:
+    """Every catalog row as a seed: rank 1 is itself, then its ``k - 1`` nearest.
+
+    Uses the symmetric self-join, which scores each pair of rows once.
+    """
+    found = knn_self_join(sparse_parts(catalog, "id"), k - 1)
+    first = catalog.select(
+        F.col("id").alias("seed"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("distance")
+    )
+    return first.unionByName(found.withColumn("rank", (F.col("rank") + 1).cast("int")))

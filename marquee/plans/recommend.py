@@ -19,6 +19,7 @@ from marquee.operators.recommend import (
     neighbor_table,
     recommend,
     seed_row_by_id,
+    self_neighbor_table,
     title_seeds,
 )
 from marquee.plans.common import built_catalog, catalog, film_rows
@@ -190,7 +191,7 @@ def export_recommendations_json(spark: SparkSession, folder: str) -> DataFrame:
 def item_similarity_table(spark: SparkSession, folder: str) -> DataFrame:
     """The nine nearest catalog films of every catalog film, written as a table."""
     cat = catalog(spark, folder)
-    table = neighbor_table(cat.select(F.col("id").alias("seed"), "features"), cat).select(
+    table = self_neighbor_table(cat).select(
         F.col("seed").alias("seed_id"),
         "rank",
         "id",

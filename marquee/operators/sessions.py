@@ -68,6 +68,9 @@ def debounce(
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
     )
+    # Both the inner bursts and the edge stitching read the per-burst rows:
+    # checkpoint them to the shared folder so the keystrokes are sorted once.
+    parts = parts.checkpoint()
     edge = (F.col("burst") == 1) | (F.col("burst") == F.col("n_bursts"))
     inner = parts.where(~edge)
     # Stitch edge bursts: two per chunk at most, ordered in time per client.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalog import CatalogBuild, model_rows
+from marquee.operators.cleaning import CatalogSplit
 from marquee.session import scratch_path
 from marquee.sources.tables import input_table, read_table, write_table
 from marquee.spec import DEFAULT_SPEC, FeatureSpec
@@ -14,21 +15,27 @@ from marquee.spec import DEFAULT_SPEC, FeatureSpec
 
 @dataclass
 class BuiltCatalog:
-    """A written catalog table, the model fitted for it and the rows it was fitted on.
-
-    ``rows`` are the catalog rows in the model's input shape (id, tag text,
-    typed numbers), checkpointed so later feature reports need no rebuild.
-    """
+    """A written catalog table, the model fitted for it and its raw input."""
 
     path: str
     vocabulary: DataFrame
     ranges: DataFrame
-    rows: DataFrame
+    raw: DataFrame
     spec: FeatureSpec
+    _rows: DataFrame | None = None
 
     def table(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The catalog rows in the model's input shape (id, tag text, typed
+        numbers), derived again from the raw input on first use and
+        checkpointed; only the feature reports need them."""
+        if self._rows is None:
+            self._rows = model_rows(CatalogSplit(self.raw).rows, self.spec).checkpoint()
+        return self._rows
+
 
 _BUILT: dict = {}
 
@@ -43,8 +50,7 @@ def build_and_write(
     """Build the catalog from ``raw`` and write it as a table at ``path``."""
     build = CatalogBuild(raw, spec)
     write_table(build.catalog, path, mode)
-    rows = model_rows(build.rows, spec).checkpoint()
-    built = BuiltCatalog(path, build.model.vocabulary, build.model.ranges, rows, spec)
+    built = BuiltCatalog(path, build.model.vocabulary, build.model.ranges, raw, spec)
     build.unpersist()
     return built
 

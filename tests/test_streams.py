@@ -69,3 +69,19 @@ def test_debounce_stream_over_several_files(spark):
         (2, at(4000), "xyz", 1),
     ]
     assert got == sorted(want)
+
+
+def test_recommendation_export_keeps_order_and_empty_lists(spark, data_dir):
+    from marquee.plans.recommend import export_recommendations_json, recommend_batch
+
+    folder = os.path.join(data_dir, "sf0.001")
+    exported = {r.request_id: r.recommendations for r in export_recommendations_json(spark, folder).collect()}
+    batch = {}
+    for r in recommend_batch(spark, folder).collect():
+        batch.setdefault(r.request_id, []).append((r.rank, r.id, r.euclidean_distance))
+    requests = input_table(spark, folder, "rec_requests").select("request_id").distinct().count()
+    assert len(exported) == requests
+    for rid, recs in exported.items():
+        expected = sorted(batch.get(rid, []))
+        assert [(x.rank, x.id, x.euclidean_distance) for x in recs] == expected
+        assert [x.is_seed for x in recs] == [x.rank == 1 for x in recs]

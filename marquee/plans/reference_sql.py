@@ -463,3 +463,22 @@ CATALOG_FEATURES_SQL = _with(CATALOG_CTES, FEATURE_CTES) + "SELECT id, idx, x AS
 TRIMMED_CATALOG_FEATURES_SQL = (
     _with(CATALOG_CTES, TRIMMED_FEATURE_CTES) + "SELECT id, idx, x AS value FROM grid WHERE x <> 0\n"
 )
+
+# The single request: the most frequent non-empty query.
+AUTOCOMPLETE_SQL = _with(CATALOG_CTES, SEARCH_CTES) + r"""
+, popular AS (
+  SELECT query FROM sr WHERE query IS NOT NULL AND query <> ''
+  GROUP BY query ORDER BY count(*) DESC, query LIMIT 1)
+SELECT rank::INTEGER AS rank, title FROM (
+  SELECT t.title, row_number() OVER (ORDER BY t.vote_average DESC, t.title) AS rank
+  FROM popular q JOIN pairs t ON lower(t.title) LIKE '%' || lower(q.query) || '%' ESCAPE '\'
+  WHERE regexp_full_match('%' || lower(q.query) || '%', '(?s)([^\\]|\\[%_\\])*'))
+WHERE rank <= 10
+"""
+
+# Bursts closed by the final watermark: the largest ts minus two minutes.
+DEBOUNCE_SEARCH_STREAM_SQL = (
+    "SELECT * FROM ("
+    + DEBOUNCE_SEARCH_TERMS_SQL
+    + ") WHERE epoch_us(ts) + 300000 < (SELECT epoch_us(max(ts)) FROM search_keystrokes) - 120000000\n"
+)

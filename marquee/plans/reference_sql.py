@@ -482,3 +482,17 @@ DEBOUNCE_SEARCH_STREAM_SQL = (
     + DEBOUNCE_SEARCH_TERMS_SQL
     + ") WHERE epoch_us(ts) + 300000 < (SELECT epoch_us(max(ts)) FROM search_keystrokes) - 120000000\n"
 )
+
+# The export read back from CSV: every column as text, empty strings as null.
+PARSE_CATALOG_CSV_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"NULLIF({c}, '') AS {c}"
+        for c in (
+            "id", "title", "vote_average", "vote_count", "status", "release_date", "revenue", "runtime",
+            "budget", "original_language", "original_title", "overview", "popularity", "poster_path",
+            "tagline", "genres", "production_countries", "spoken_languages", "keywords",
+        )
+    )
+    + " FROM film_rows\n"
+)

@@ -60,63 +60,60 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFra
     """The vocabulary and dimension layout: ``block, token, total, idx``.
 
     Tokens of each block by total count descending, then token; blocks in
-    layout order; then one ``numeric`` row per numeric attribute. The
-    vocabulary is the set of distinct tokens, a fitted model far smaller than
-    the rows, so one ordered pass numbers it.
+    layout order; then one ``numeric`` row per numeric attribute, in spec
+    order, with the number of rows as its total. The vocabulary is the set of
+    distinct tokens, a fitted model far smaller than the rows, so one ordered
+    pass numbers it.
     """
-    n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
     totals = tag_counts(rows, spec).groupBy("block", "token").agg(F.sum("count").cast("bigint").alias("total"))
-    order = Window.orderBy(_block_order(spec), F.desc("total"), F.col("token"))
-    tags = totals.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-    width = tags.agg(F.count(F.lit(1)).cast("int").alias("n_tags"))
     numeric = F.array(
         *[F.struct(F.lit(name).alias("token"), F.lit(i).alias("pos")) for i, name in enumerate(spec.numeric)]
     )
-    numeric_rows = (
-        width.crossJoin(n_rows)
-        .select(F.inline(numeric), "n_tags", "n_rows")
-        .select(
-            F.lit("numeric").alias("block"),
-            "token",
-            F.col("n_rows").cast("bigint").alias("total"),
-            (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"),
-        )
+    numeric_rows = rows.agg(F.count(F.lit(1)).cast("bigint").alias("total")).select(
+        F.lit("numeric").alias("block"), F.inline(numeric), "total"
+    )
+    entries = totals.withColumn("pos", F.lit(None).cast("int")).unionByName(numeric_rows)
+    within_block = F.coalesce(F.col("pos").cast("bigint"), -F.col("total"))
+    order = Window.orderBy(_block_order(spec), within_block, F.col("token"))
+    return entries.select(
+        "block", "token", "total", (F.row_number().over(order) - 1).cast("int").alias("idx")
     )
-    return tags.select("block", "token", "total", "idx").unionByName(numeric_rows)
 
 
 def raw_cells(rows: DataFrame, vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Unscaled cells ``(id, idx, value)`` of ``rows``; numeric cells always present.
 
-    Tokens missing from the vocabulary are ignored.
+    Tag counts and numeric values meet the vocabulary in one equi-join on
+    ``(block, token)``; tokens missing from the vocabulary are ignored.
     """
-    tag_vocab = vocabulary.where(F.col("block") != "numeric").select("block", "token", "idx")
-    width = tag_vocab.agg(F.count(F.lit(1)).cast("int").alias("n_tags"))
-    tag_part = tag_counts(rows, spec).join(tag_vocab, ["block", "token"]).select(
-        "id", "idx", F.col("count").cast("double").alias("value")
+    tag_part = tag_counts(rows, spec).select(
+        "id", "block", "token", F.col("count").cast("double").alias("value")
     )
     numeric = F.array(
         *[
-            F.struct(F.lit(i).alias("pos"), F.col(name).cast("double").alias("value"))
-            for i, name in enumerate(spec.numeric)
+            F.struct(F.lit(name).alias("token"), F.col(name).cast("double").alias("value"))
+            for name in spec.numeric
         ]
     )
-    numeric_part = (
-        rows.select("id", F.inline(numeric))
-        .crossJoin(F.broadcast(width))
-        .select("id", (F.col("n_tags") + F.col("pos")).cast("int").alias("idx"), "value")
+    numeric_part = rows.select("id", F.lit("numeric").alias("block"), F.inline(numeric))
+    cells = tag_part.unionByName(numeric_part)
+    return cells.join(vocabulary.select("block", "token", "idx"), ["block", "token"]).select(
+        "id", "idx", "value"
     )
-    return tag_part.unionByName(numeric_part)
 
 
-def fit_ranges(cells: DataFrame, rows: DataFrame) -> DataFrame:
-    """``idx, lo, hi`` over all rows, counting absent cells as 0."""
-    n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
+def fit_ranges(cells: DataFrame) -> DataFrame:
+    """``idx, lo, hi`` over all rows, counting absent cells as 0.
+
+    Numeric dimensions have a cell in every row, so the largest cell count of
+    any dimension is the number of rows; a dimension with fewer cells has
+    absent (zero) values.
+    """
     stats = cells.groupBy("idx").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n")
     )
-    absent = F.col("n") < F.col("n_rows")
-    return stats.crossJoin(F.broadcast(n_rows)).select(
+    absent = F.col("n") < F.max("n").over(Window.partitionBy())
+    return stats.select(
         "idx",
         F.when(absent, F.least("lo", F.lit(0.0))).otherwise(F.col("lo")).alias("lo"),
         F.when(absent, F.greatest("hi", F.lit(0.0))).otherwise(F.col("hi")).alias("hi"),
@@ -147,7 +144,7 @@ class FeatureModel:
         self.spec = spec
         self.vocabulary = fit_vocabulary(rows, spec).checkpoint()
         self.raw_cells = raw_cells(rows, self.vocabulary, spec)
-        self.ranges = fit_ranges(self.raw_cells, rows).checkpoint()
+        self.ranges = fit_ranges(self.raw_cells).checkpoint()
 
     def scaled_cells(self) -> DataFrame:
         """Scaled non-zero cells of the fitted rows.
@@ -167,16 +164,18 @@ def apply_model(rows: DataFrame, vocabulary: DataFrame, ranges: DataFrame, spec:
     """
     present = raw_cells(rows, vocabulary, spec)
     # Dimensions whose scaled value at raw 0 is not 0 (only possible for
-    # tokens every fitted row carried): rows that lack them get a 0 cell.
-    # There is at most one such dimension per vocabulary entry.
-    zero_scaled_nonzero = ranges.where((F.col("lo") != 0) | (F.col("hi") == F.col("lo"))).select("idx")
-    absent = (
-        rows.select("id")
-        .crossJoin(F.broadcast(zero_scaled_nonzero))
-        .join(present.select("id", "idx"), ["id", "idx"], "left_anti")
-        .select("id", "idx", F.lit(0.0).alias("value"))
-    )
-    return scale_cells(present.unionByName(absent), ranges)
+    # tokens every fitted row carried): rows that lack them get a 0 cell. They
+    # are read from the fitted model, at most one per vocabulary entry.
+    tag_dims = vocabulary.where(F.col("block") != "numeric").select("idx")
+    special_dims = ranges.where((F.col("lo") != 0) | (F.col("hi") == F.col("lo"))).join(tag_dims, "idx")
+    special = [r["idx"] for r in special_dims.collect()]
+    if special:
+        wanted = rows.select("id", F.explode(F.array(*[F.lit(i) for i in special])).alias("idx"))
+        absent = wanted.join(present.select("id", "idx"), ["id", "idx"], "left_anti").select(
+            "id", "idx", F.lit(0.0).alias("value")
+        )
+        present = present.unionByName(absent)
+    return scale_cells(present, ranges)
 
 
 def feature_maps(cells: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalog import CatalogBuild, model_rows
 from marquee.operators.cleaning import CatalogSplit
+from marquee.operators.search import TitleIndex
 from marquee.session import scratch_path
 from marquee.sources.tables import input_table, read_table, write_table
 from marquee.spec import DEFAULT_SPEC, FeatureSpec
@@ -67,3 +68,14 @@ def built_catalog(spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_
 def catalog(spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The processed catalog table for ``folder``."""
     return built_catalog(spark, folder, spec).table(spark)
+
+
+_INDEXES: dict = {}
+
+
+def title_index(spark: SparkSession, folder: str) -> TitleIndex:
+    """The title index of ``folder``'s catalog, built and checkpointed once per session."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _INDEXES:
+        _INDEXES[key] = TitleIndex(catalog(spark, folder)).materialize()
+    return _INDEXES[key]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.search import suggest, suggestion_lists
 from marquee.operators.sessions import debounce
-from marquee.plans.common import catalog
+from marquee.plans.common import title_index
 from marquee.sources.tables import input_table
 
 
@@ -23,7 +23,7 @@ def debounce_search_terms(spark: SparkSession, folder: str, gap_ms: int = 300) -
 def burst_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Every debounced term with its ordered suggestions (empty lists kept)."""
     bursts = debounce(keystrokes(spark, folder))
-    return suggestion_lists(catalog(spark, folder), bursts).select(
+    return suggestion_lists(title_index(spark, folder), bursts).select(
         "client_id", "ts", "query", "suggestions"
     )
 
@@ -34,7 +34,7 @@ def zero_result_terms(spark: SparkSession, folder: str) -> DataFrame:
         F.col("query").isNotNull() & (F.col("query") != "")
     )
     terms = bursts.select("query").distinct()
-    answered = suggest(catalog(spark, folder), terms.withColumn("term", F.col("query")), "term").select(
+    answered = suggest(title_index(spark, folder), terms.withColumn("term", F.col("query")), "term").select(
         F.col("term").alias("query")
     ).distinct()
     misses = bursts.join(answered, "query", "left_anti")

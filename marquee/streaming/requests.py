@@ -43,8 +43,12 @@ def _run(stream: DataFrame, answer, output: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_autocomplete_stream(spark: SparkSession, folder: str, catalog: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Answer the search-request stream; return every suggestion written so far."""
+def run_autocomplete_stream(spark: SparkSession, folder: str, catalog, output: str, checkpoint: str) -> DataFrame:
+    """Answer the search-request stream; return every suggestion written so far.
+
+    ``catalog`` is the processed catalog or, better, a materialized
+    ``TitleIndex`` of it, so micro-batches do not rebuild the index.
+    """
     stream = request_stream(spark, folder, "search_requests", SEARCH_SCHEMA)
     _run(stream, lambda batch: suggest(catalog, batch), output, checkpoint)
     return read_batches(spark, output, SUGGESTION_SCHEMA).dropDuplicates(["request_id", "rank"])

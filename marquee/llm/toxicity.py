@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import documents, labels, without
+from marquee.llm.words import chunks
 
 ORDERS = (4, 6, 8)  # bytes of UTF-8
 BUCKETS = 1 << 20
-CHUNK_BYTES = 1 << 22
 THRESHOLD = 0.3
 
 
@@ -31,19 +31,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def chunks(texts: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of a few megabytes: first, last, their bytes and where each starts.
-
-    Texts are lower-cased and enclosed in spaces, so that n-grams see word edges.
-    """
-    first, total, parts = 0, 0, []
-    for at, text in enumerate(texts):
-        parts.append(b" %s " % (text or "").lower().encode())
-        total += len(parts[-1])
-        if total >= CHUNK_BYTES or at == len(texts) - 1:
-            starts = np.cumsum([0, *map(len, parts)])
-            yield first, at + 1, np.frombuffer(b"".join(parts), np.uint8), starts
-            first, total, parts = at + 1, 0, []
+def lowered(text: str) -> bytes:
+    return text.lower().encode()
 
 
 def ngrams(letters: np.ndarray, order: int) -> np.ndarray:
@@ -90,7 +79,7 @@ def fit_weights(texts: list, toxic: np.ndarray, passes: int = 12, penalty: float
     if len(set(toxic.tolist())) < 2:
         return np.zeros(BUCKETS, np.float32), 30.0 if len(toxic) and toxic[0] else -30.0
     features, sizes = [], []
-    for first, last, letters, starts in chunks(texts):
+    for first, last, letters, starts in chunks(texts, lowered):
         owners, buckets = found(letters, starts)
         edges = np.searchsorted(owners, np.arange(last - first + 1))
         features += [buckets[start:end].astype(np.int32) for start, end in zip(edges, edges[1:])]
@@ -116,7 +105,7 @@ def fit_weights(texts: list, toxic: np.ndarray, passes: int = 12, penalty: float
 def probabilities(texts: list, weights: np.ndarray, intercept: float) -> np.ndarray:
     scores = np.zeros(len(texts))
     wanted = weights != 0
-    for first, last, letters, starts in chunks(texts):
+    for first, last, letters, starts in chunks(texts, lowered):
         owners, buckets = found(letters, starts, wanted)
         sums = np.bincount(owners, weights[buckets], last - first)
         scores[first:last] = sums / np.sqrt(np.diff(starts))

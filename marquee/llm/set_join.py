@@ -10,8 +10,9 @@ their union. No linked pair is missed; the work is cut down in steps:
    first. Linked documents then share one of their first shingles, so documents
    meet under those alone.
 3. Documents that meet are joined in a prefix tree. First each document goes
-   under a single shingle, which finds most groups of copies; then only pairs
-   of different groups that still meet somewhere are compared.
+   under a single shingle, which finds most groups of copies; then under the
+   largest group it meets; then only pairs that still meet elsewhere, in
+   different groups, are compared.
 
 Documents with the same set count as one throughout. Very common shingles are
 combined within each batch before anything moves.
@@ -201,6 +202,33 @@ def _joined(members: DataFrame, sets: DataFrame, join) -> DataFrame:
     return rows.repartition(parts, "group").mapInArrow(join, "a bigint, b bigint")
 
 
+def homes(firsts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``firsts`` with the ``root`` of each set's group so far and its ``home``.
+
+    A set's home is the largest group it meets under any of its shingles, its
+    own included. Variants of one text thus have one home, linked or not.
+    """
+    met = firsts.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+    met = met.withColumn("root", F.coalesce("root", "digest"))
+    members = met.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
+    largest = members.groupBy("key").agg(F.max(F.struct("members", "root")).alias("largest"))
+    home = met.join(largest, "key").groupBy("digest").agg(F.max("largest").alias("largest"))
+    return met.join(home.select("digest", F.col("largest.root").alias("home")), "digest")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``group, digest`` so that any two members of a home share a group of bounded size.
+
+    A large home is cut into blocks, and each pair of blocks is a group.
+    """
+    sizes = members.groupBy("home").agg((F.floor(F.count(F.lit(1)) / GROUP) + 1).alias("blocks"))
+    block = F.pmod(F.xxhash64("digest"), "blocks")
+    paired = members.join(sizes, "home").select(
+        "home", "digest", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    return paired.select(F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "digest")
+
+
 def set_links(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` between digests that connect exactly the sets that similar pairs connect."""
     firsts = store(first_shingles(sets), "first-shingles")
@@ -209,35 +237,33 @@ def set_links(sets: DataFrame) -> DataFrame:
     slices = F.floor(F.col("first.holders") / GROUP) + 1
     chosen = chosen.select("digest", F.xxhash64("first.key", F.pmod("digest", slices)).alias("group"))
     near = store(_joined(chosen, sets, _join_groups), "near-links")
-    roots = components(near)
+    met = store(homes(firsts, components(near)), "homes")
+    at_home = store(_joined(in_blocks(met.select("home", "digest").distinct()), sets, _join_groups), "home-links")
+    roots = components(near.unionByName(at_home))
 
-    # Shingles under which different groups still meet; equal memberships once.
-    met = firsts.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "key", "digest", "n_shingles", F.coalesce("root", "digest").alias("root")
-    )
-    met = store(met, "meetings")
+    # What is left are sets of different homes that meet; equal memberships count once.
     membership = met.groupBy("key").agg(
-        F.min("root").alias("low"),
-        F.max("root").alias("high"),
+        F.min("home").alias("low"),
+        F.max("home").alias("high"),
         F.count(F.lit(1)).alias("rows"),
         F.bit_xor(F.xxhash64("digest")).alias("one"),
         F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("two"),
     )
-    mixed_keys = membership.where("low <> high").groupBy("rows", "one", "two").agg(F.min("key").alias("key"))
-    rest = met.join(mixed_keys.select("key"), "key")
-    other = rest.select("key", *[F.col(name).alias(f"other_{name}") for name in ("digest", "n_shingles", "root")])
-    # Different groups only, and sizes that allow 80%: the smaller set is at least 0.8 of the larger.
+    keys = membership.where("low <> high").groupBy("rows", "one", "two").agg(F.min("key").alias("key"))
+    grouped = met.drop("root").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+    rest = store(grouped.withColumn("root", F.coalesce("root", "digest")).join(keys.select("key"), "key"), "meetings")
+    columns = ["digest", "n_shingles", "root", "home"]
+    other = rest.select("key", *[F.col(name).alias(f"other_{name}") for name in columns])
+    # Sizes must allow 80%: the smaller set has at least 0.8 times the shingles of the larger.
     fits = (
-        "root <> other_root AND digest < other_digest"
+        "root <> other_root AND home <> other_home AND digest < other_digest"
         " AND 5 * least(n_shingles, other_n_shingles) >= 4 * greatest(n_shingles, other_n_shingles)"
     )
     pairs = store(rest.join(other, "key").where(fits).select("digest", "other_digest").distinct(), "pairs")
     probes = pairs.select(F.col("digest").alias("group"), F.col("other_digest").alias("digest")).unionByName(
         pairs.select(F.col("digest").alias("group"), "digest").distinct()
     )
-    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
-        _joined(probes, sets, _probe_groups)
-    )
+    return roots.toDF("a", "b").unionByName(_joined(probes, sets, _probe_groups))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,13 @@ from marquee.llm.common import ascii_lower, documents, store
 from marquee.session import scratch_path
 from marquee.sources.batches import read_batches, write_batch
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without reserving megabytes ahead for every partition's files.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = ["_file", "_row"]
 
 
@@ -53,9 +59,9 @@ def keepers(rows: DataFrame, state: str, output: str, batch_files: int = 1000) -
         .groupBy("digest")
         .agg(F.max("entry").alias("keeper"), F.count(F.lit(1)).alias("rows"))
     )
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             entries.writeStream.outputMode("update")
@@ -65,7 +71,8 @@ def keepers(rows: DataFrame, state: str, output: str, batch_files: int = 1000) -
             .start()
         )
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     updates = read_batches(spark, output, entries.schema)
     return updates.groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("rows").alias("rows"))

@@ -18,7 +18,7 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 # Decimal text with optional sign, fraction and exponent, or a NaN/Infinity literal.
 FLOAT_TEXT = (
     r"^(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:[+-]?inf(?:inity)?|nan))$"
+    r"|(?i:[+-]?infinity|nan))$"
 )
 # Optional sign and digits, optionally followed by a point and dropped digits.
 INTEGER_TEXT = r"^([+-]?[0-9]+)(?:[.][0-9]+)?$"

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_dir
+
 DEFAULT_GAP_MS = 300
 DEFAULT_CHUNK_MS = 3_600_000
 
@@ -70,6 +72,7 @@ def debounce(
     )
     # Both the inner bursts and the edge stitching read the per-burst rows:
     # checkpoint them to the shared folder so the keystrokes are sorted once.
+    work_dir(events.sparkSession)
     parts = parts.checkpoint()
     edge = (F.col("burst") == 1) | (F.col("burst") == F.col("n_bursts"))
     inner = parts.where(~edge)

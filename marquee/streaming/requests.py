@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.recommend import neighbor_table, title_seeds
 from marquee.operators.search import suggest
 from marquee.sources.batches import read_batches, write_batch
+from marquee.sources.tables import stream_table
 
 SEARCH_SCHEMA = "request_id bigint, query string"
 REC_SCHEMA = "request_id bigint, client_id bigint, ts timestamp, title string"
@@ -21,13 +22,7 @@ RESULT_SCHEMA = "request_id bigint, rank int, id string, euclidean_distance floa
 
 
 def request_stream(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-        .dropDuplicates(["request_id"])
-    )
+    return stream_table(spark, folder, table, schema).dropDuplicates(["request_id"])
 
 
 def _run(stream: DataFrame, answer, output: str, checkpoint: str) -> None:

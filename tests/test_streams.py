@@ -85,3 +85,14 @@ def test_recommendation_export_keeps_order_and_empty_lists(spark, data_dir):
         expected = sorted(batch.get(rid, []))
         assert [(x.rank, x.id, x.euclidean_distance) for x in recs] == expected
         assert [x.is_seed for x in recs] == [x.rank == 1 for x in recs]
+
+
+def test_a_folder_of_part_files_reads_like_one_file(spark, data_dir, tmp_path):
+    from marquee.streaming.keystrokes import run_debounce
+
+    source = f"{data_dir}/sf0.001"
+    keys = spark.read.parquet(f"{source}/search_keystrokes.parquet")
+    keys.coalesce(1).write.parquet(str(tmp_path / "parts" / "search_keystrokes.parquet"))
+    one = run_debounce(spark, source, str(tmp_path / "a"), str(tmp_path / "a-state"))
+    many = run_debounce(spark, str(tmp_path / "parts"), str(tmp_path / "b"), str(tmp_path / "b-state"))
+    assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()

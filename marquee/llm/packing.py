@@ -165,7 +165,7 @@ def pack_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan
 
 
-def pack(pieces: DataFrame, window: int = 2048, unit: int = 8, slice_rows: int = 1_000_000) -> DataFrame:
+def pack(pieces: DataFrame, window: int = 2048, unit: int = 8) -> DataFrame:
     """All columns of ``pieces`` plus ``sequence_id`` and ``offset``.
 
     ``pieces`` has a ``length`` from 1 to ``window``. For the plan lengths are
@@ -178,8 +178,9 @@ def pack(pieces: DataFrame, window: int = 2048, unit: int = 8, slice_rows: int =
     pieces = without(pieces, "sequence_id", "offset")
     stored = store(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     rows = stored.select("_piece", "length", F.ceil(F.col("length") / unit).cast("int").alias("bin"))
-    total = stored.count()
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("_piece"), F.lit(total // slice_rows + 1)))
+    # Most pieces may have one length; each length is ranked in as many slices as there are tasks.
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("_piece"), F.lit(slices)))
     cells = rows.groupBy("bin", "slice").count()
     counts = np.zeros(window // unit + 1, np.int64)
     for bin_, count in cells.groupBy("bin").agg(F.sum("count")).collect():  # one row per length at most

@@ -2,6 +2,12 @@
 
     python -m marquee <job> <input-folder> <output-path> [--master local[8]]
 
+Three jobs work on a stored catalog instead of a folder of tables:
+
+    python -m marquee catalog_from_csv <export.csv> <catalog> [--overwrite]
+    python -m marquee recommend <catalog> <output-path> --title "Amber Road"
+    python -m marquee autocomplete <catalog> <output-path> --query amb
+
 The result is written as Parquet (``--format json`` for JSON lines); the
 write fails if the output path exists. ``python -m marquee --list`` prints
 the job names.
@@ -12,8 +18,11 @@ from __future__ import annotations
 import argparse
 import sys
 
+from marquee.operators.recommend import recommend as films_like
+from marquee.operators.search import autocomplete as complete
 from marquee.plans import catalog, embeddings, keystrokes, recommend, search, streams
 from marquee.session import build_session
+from marquee.sources.tables import read_table
 
 JOBS = {
     "build_catalog": catalog.build_catalog,
@@ -48,6 +57,9 @@ JOBS = {
 }
 
 
+CATALOG_JOBS = ("catalog_from_csv", "recommend", "autocomplete")
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m marquee", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -55,17 +67,28 @@ def main(argv=None) -> int:
     parser.add_argument("output", nargs="?", help="path to write the result to")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--title", help="title to recommend films for")
+    parser.add_argument("--query", help="text to complete")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing catalog")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *CATALOG_JOBS])))
         return 0
     if not (args.job and args.input and args.output):
         parser.error("job, input and output are required")
-    if args.job not in JOBS:
+    if args.job not in JOBS and args.job not in CATALOG_JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master, app_name=f"marquee {args.job}")
-    result = JOBS[args.job](spark, args.input)
+    if args.job == "catalog_from_csv":
+        catalog.catalog_from_csv(spark, args.input, args.output, args.overwrite)
+        return 0
+    if args.job == "recommend":
+        result = films_like(read_table(spark, args.input), args.title)
+    elif args.job == "autocomplete":
+        result = complete(read_table(spark, args.input), args.query)
+    else:
+        result = JOBS[args.job](spark, args.input)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 

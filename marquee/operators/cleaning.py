@@ -58,6 +58,19 @@ def cast_numbers(raw: DataFrame) -> DataFrame:
     return with_typed(raw, prefix="", keep=("id",)).select("id", *TYPED_COLUMNS)
 
 
+# Why a row can be kept out of the catalog, in the order of the tests.
+REASONS = (
+    "bad_vote_average",
+    "bad_status",
+    "bad_release_year",
+    "bad_revenue",
+    "bad_runtime",
+    "bad_popularity",
+    "no_poster",
+    "duplicate_id",
+)
+
+
 def first_failure(prefix: str = "t_") -> Column:
     """Name of the first eligibility condition a typed row fails, null if none."""
     p = prefix

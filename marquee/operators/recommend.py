@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parsing import integer_order_key
 from marquee.functions.vectors import sparse_distance
+from marquee.operators.joins import spread_join
 from marquee.operators.neighbors import knn_join, knn_self_join, sparse_parts
 from marquee.spec import DISPLAY_COLUMNS
 
 K = 9
 
 
-def title_seeds(catalog: DataFrame) -> DataFrame:
-    """``title, seed_id, films`` for every non-empty catalog title."""
+def title_films(catalog: DataFrame) -> DataFrame:
+    """``title, seed_id, films`` for every catalog title that is not null."""
     return (
-        catalog.where(F.col("title").isNotNull() & (F.col("title") != ""))
+        catalog.where(F.col("title").isNotNull())
         .groupBy("title")
         .agg(
             F.min_by("id", integer_order_key("id")).alias("seed_id"),
@@ -32,6 +33,24 @@ def title_seeds(catalog: DataFrame) -> DataFrame:
     )
 
 
+def title_seeds(catalog: DataFrame) -> DataFrame:
+    """``title_films`` of the titles that can be asked for; the empty one cannot."""
+    return title_films(catalog).where(F.col("title") != "")
+
+
+def title_results(catalog: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ranked results of every row of ``asked`` (``request_id``, ``seed_id``).
+
+    Each distinct seed is scored once, however many requests name it.
+    """
+    wanted = asked.select(F.col("seed_id").alias("id")).distinct()
+    vectors = catalog.join(wanted, "id", "left_semi").select(F.col("id").alias("seed"), "features")
+    table = neighbor_table(vectors, catalog).withColumnRenamed("seed", "seed_id")
+    return spread_join(asked, table, "seed_id", "request_id").withColumn(
+        "euclidean_distance", F.col("distance").cast("float")
+    )
+
+
 def seed_row(catalog: DataFrame, title: str | None) -> DataFrame:
     """The one catalog row a title starts from (no row when it has none)."""
     if title is None or title == "":

@@ -8,10 +8,11 @@ a table under the session's work folder and return what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import (
+    REASONS,
     CatalogSplit,
     cast_numbers,
     eligible_rows,
@@ -59,6 +60,17 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog(spark, folder)
 
 
+def catalog_from_csv(spark: SparkSession, export: str, target: str, overwrite: bool = False) -> DataFrame:
+    """Build the catalog from the CSV export at ``export``, store it at ``target`` and open it.
+
+    An existing target is an error unless ``overwrite`` is set; rejected rows
+    are written beside it.
+    """
+    raw = read_csv_text(spark, export).select(*RAW_COLUMNS)
+    build_and_write(raw, target, mode="overwrite" if overwrite else "errorifexists")
+    return read_table(spark, target)
+
+
 def build_catalog_trimmed(spark: SparkSession, folder: str) -> DataFrame:
     """The processed catalog with tag tokens trimmed of surrounding white space."""
     return catalog(spark, folder, TRIMMED_SPEC)
@@ -74,7 +86,12 @@ def quarantine_rejected_films(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows per reason, plus the number of accepted catalog rows."""
-    split = CatalogSplit(film_rows(spark, folder))
+    return outcome_counts(film_rows(spark, folder))
+
+
+def outcome_counts(raw: DataFrame) -> DataFrame:
+    """``reason, rows`` of the raw rows; those in the catalog have the reason ``accepted``."""
+    split = CatalogSplit(raw)
     rejected = split.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     accepted = split.rows.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("accepted").alias("reason"), "rows"
@@ -82,6 +99,30 @@ def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.unionByName(accepted).select("reason", F.col("rows").cast("bigint"))
 
 
+def catalog_quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected and accepted rows of each catalog build, and the change from the build before.
+
+    The first build has the raw export alone, each later one also the snapshots
+    up to its date. Counts are added to a written history build by build, so a
+    bad export shows before its catalog replaces the last one.
+    """
+    films, updates = film_rows(spark, folder), input_table(spark, folder, "film_updates")
+    dates = [row[0] for row in updates.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    history = scratch_path(spark, "quality-history")
+    reasons = spark.createDataFrame([(reason,) for reason in (*REASONS, "accepted")], "reason string")
+    for build, date in enumerate([None, *dates]):
+        known = updates.where(F.col("snapshot_date") <= F.lit(date)) if date else updates.limit(0)
+        counts = reasons.join(outcome_counts(merge_snapshots(films, known)), "reason", "left")
+        counts.select(
+            F.lit(build).alias("build"),
+            F.lit(date).cast("date").alias("snapshot_date"),
+            "reason",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        ).coalesce(1).write.mode("append").parquet(history)
+    before = F.lag("rows").over(Window.partitionBy("reason").orderBy("build"))
+    return spark.read.parquet(history).withColumn("change", F.col("rows") - before)
+
+
 def tag_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tag tokens of every catalog row and block (language, genre, country)."""
     built = built_catalog(spark, folder)

@@ -10,7 +10,7 @@ from marquee.operators.catalog import CatalogBuild, model_rows
 from marquee.operators.cleaning import CatalogSplit
 from marquee.operators.search import TitleIndex
 from marquee.session import scratch_path
-from marquee.sources.tables import input_table, read_table, write_table
+from marquee.sources.tables import finished_versions, input_state, input_table, read_table, write_table
 from marquee.spec import DEFAULT_SPEC, FeatureSpec
 
 
@@ -45,20 +45,32 @@ def film_rows(spark: SparkSession, folder: str) -> DataFrame:
     return input_table(spark, folder, "film_rows")
 
 
+def rejected_path(path: str) -> str:
+    """Where the rejected rows of the catalog at ``path`` are."""
+    return f"{path.rstrip('/')}-rejected"
+
+
 def build_and_write(
     raw: DataFrame, path: str, spec: FeatureSpec = DEFAULT_SPEC, mode: str = "errorifexists"
 ) -> BuiltCatalog:
-    """Build the catalog from ``raw`` and write it as a table at ``path``."""
+    """Build the catalog from ``raw`` and write it as a table at ``path``.
+
+    Rejected rows and their reasons go to a table beside it. ``mode`` is that of
+    ``write_table``: an existing catalog stays as it is unless overwriting is asked.
+    """
+    if mode != "overwrite" and finished_versions(raw.sparkSession, path):
+        raise FileExistsError(f"table already exists: {path}")
     build = CatalogBuild(raw, spec)
     write_table(build.catalog, path, mode)
+    write_table(build.rejected, rejected_path(path), "overwrite")
     built = BuiltCatalog(path, build.model.vocabulary, build.model.ranges, raw, spec)
     build.unpersist()
     return built
 
 
 def built_catalog(spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> BuiltCatalog:
-    """The catalog of ``folder``'s film rows, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), spec)
+    """The catalog of ``folder``'s film rows, built once per session and state of the files."""
+    key = (spark.sparkContext.applicationId, input_state(spark, folder, "film_rows"), spec)
     if key not in _BUILT:
         path = scratch_path(spark, "catalog")
         _BUILT[key] = build_and_write(film_rows(spark, folder), path, spec)
@@ -75,7 +87,7 @@ _INDEXES: dict = {}
 
 def title_index(spark: SparkSession, folder: str) -> TitleIndex:
     """The title index of ``folder``'s catalog, built and checkpointed once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, input_state(spark, folder, "film_rows"))
     if key not in _INDEXES:
         _INDEXES[key] = TitleIndex(catalog(spark, folder)).materialize()
     return _INDEXES[key]

@@ -14,15 +14,19 @@ from marquee.functions.parsing import integer_order_key
 from marquee.operators.catalog import model_rows
 from marquee.operators.cleaning import CatalogSplit
 from marquee.operators.features import apply_model, feature_maps
+from marquee.operators.joins import spread_join
 from marquee.operators.recommend import (
     distances_to_seed,
     neighbor_table,
     recommend,
     seed_row_by_id,
     self_neighbor_table,
+    title_films,
+    title_results,
     title_seeds,
 )
-from marquee.plans.common import built_catalog, catalog, film_rows
+from marquee.operators.snapshots import merge_snapshots
+from marquee.plans.common import build_and_write, built_catalog, catalog, film_rows
 from marquee.session import scratch_path
 from marquee.sources.json_lines import read_json_lines, write_json_lines
 from marquee.sources.tables import input_table, read_table, write_table
@@ -96,7 +100,7 @@ def distance_to_seed(spark: SparkSession, folder: str, title: str | None = None)
 def seed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The seed id of every distinct recommendation request (null without one)."""
     seeds = title_seeds(catalog(spark, folder)).select("title", "seed_id")
-    return rec_requests(spark, folder).join(seeds, "title", "left").select("request_id", "seed_id")
+    return spread_join(rec_requests(spark, folder), seeds, "title", "request_id", "left").select("request_id", "seed_id")
 
 
 def classify_rec_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,22 +112,14 @@ def classify_rec_requests(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("seed_id").isNull(), "not_found")
         .otherwise("ok")
     )
-    return req.join(seeds, "title", "left").select("request_id", status.alias("status"))
+    return spread_join(req, seeds, "title", "request_id", "left").select("request_id", status.alias("status"))
 
 
 def _batch(spark: SparkSession, folder: str) -> DataFrame:
     cat = catalog(spark, folder)
     seeds = title_seeds(cat).select("title", "seed_id")
-    asked = rec_requests(spark, folder).join(seeds, "title").select("request_id", "seed_id")
-    # Score each distinct seed once, however many requests name it.
-    distinct_seeds = asked.select("seed_id").distinct()
-    seed_vectors = cat.join(distinct_seeds, cat["id"] == distinct_seeds["seed_id"], "left_semi").select(
-        F.col("id").alias("seed"), "features"
-    )
-    table = neighbor_table(seed_vectors, cat)
-    return asked.join(table.withColumnRenamed("seed", "seed_id"), "seed_id").select(
-        "request_id", "rank", "id", F.col("distance").cast("float").alias("euclidean_distance")
-    )
+    asked = spread_join(rec_requests(spark, folder), seeds, "title", "request_id").select("request_id", "seed_id")
+    return title_results(cat, asked).select("request_id", "rank", "id", "euclidean_distance")
 
 
 def recommend_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,11 +201,29 @@ def item_similarity_table(spark: SparkSession, folder: str) -> DataFrame:
 def ambiguous_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog titles held by several films, with the seed a request would use."""
     return (
-        title_seeds(catalog(spark, folder)).where(F.col("films") >= 2)
+        title_films(catalog(spark, folder)).where(F.col("films") >= 2)
         .select("title", F.col("films").cast("bigint"), "seed_id")
     )
 
 
+def recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Results whose rank would change with a refreshed catalog, for every requested title.
+
+    The stored catalog is only read; the refreshed one is written elsewhere.
+    """
+    merged = merge_snapshots(film_rows(spark, folder), input_table(spark, folder, "film_updates"))
+    new = build_and_write(merged, scratch_path(spark, "catalog-refreshed")).table(spark)
+    titles = rec_requests(spark, folder).where("title <> ''").groupBy("title").agg(F.count(F.lit(1)).alias("requests"))
+
+    def ranks(cat: DataFrame, name: str) -> DataFrame:
+        asked = titles.join(title_seeds(cat), "title").select(F.col("title").alias("request_id"), "seed_id")
+        return title_results(cat, asked).select(F.col("request_id").alias("title"), "id", F.col("rank").alias(name))
+
+    both = ranks(catalog(spark, folder), "old_rank").join(ranks(new, "new_rank"), ["title", "id"], "full")
+    changed = both.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+    return changed.join(titles, "title").select("title", "id", "old_rank", "new_rank", "requests")
+
+
 def _new_film_rows(spark: SparkSession, folder: str) -> DataFrame:
     updates = input_table(spark, folder, "film_updates")
     known = film_rows(spark, folder).select("id")

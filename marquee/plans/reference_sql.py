@@ -200,7 +200,8 @@ FROM rq LEFT JOIN seeds USING (title)
 """
 
 AMBIGUOUS_TITLES_SQL = _with(CATALOG_CTES, SEED_CTES) + """
-SELECT title, films::BIGINT AS films, seed_id FROM seeds WHERE films >= 2
+SELECT c.title, count(*)::BIGINT AS films, first(c.id ORDER BY o.o1, o.o2, c.id) AS seed_id
+FROM catalog c JOIN ord o USING (id) WHERE c.title IS NOT NULL GROUP BY c.title HAVING count(*) >= 2
 """
 
 DISTINCT_TITLE_RATINGS_SQL = _with(CATALOG_CTES) + """

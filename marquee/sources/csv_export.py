@@ -7,22 +7,25 @@ from the header, trims nothing and keeps line breaks inside quoted values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _quoted(value: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def write_csv_text(df: DataFrame, path: str) -> None:
-    """Write ``df`` as quoted CSV text with a header line."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Write the text columns of ``df`` as quoted CSV, each file with a header line.
+
+    Lines are put together here because Spark's CSV writer quotes either all
+    fields, missing ones included, or only those that need it.
+    """
+    line = F.concat_ws(",", *[F.coalesce(_quoted(F.col(f"`{name}`")), F.lit("")) for name in df.columns])
+    header = F.concat_ws(",", *[_quoted(F.lit(name)) for name in df.columns])
+    # The lower 33 bits of this id number the rows of a partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)).write.text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

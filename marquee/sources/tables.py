@@ -46,6 +46,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def input_state(spark: SparkSession, folder: str, name: str) -> tuple:
+    """The files of an input table with their sizes and times; it changes when the table does."""
+    fs, hpath = _fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return tuple(sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -8,9 +8,9 @@ with the batch jobs and written idempotently by batch id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.operators.recommend import neighbor_table, title_seeds
+from marquee.operators.joins import spread_join
+from marquee.operators.recommend import title_results, title_seeds
 from marquee.operators.search import suggest
 from marquee.sources.batches import read_batches, write_batch
 from marquee.sources.tables import stream_table
@@ -54,13 +54,8 @@ def run_recommend_stream(spark: SparkSession, folder: str, catalog: DataFrame, o
     seeds = title_seeds(catalog).select("title", "seed_id")
 
     def answer(batch: DataFrame) -> DataFrame:
-        asked = batch.join(seeds, "title").select("request_id", "seed_id")
-        wanted = asked.select(F.col("seed_id").alias("id")).distinct()
-        vectors = catalog.join(wanted, "id", "left_semi").select(F.col("id").alias("seed"), "features")
-        table = neighbor_table(vectors, catalog).withColumnRenamed("seed", "seed_id")
-        return asked.join(table, "seed_id").select(
-            "request_id", "rank", "id", F.col("distance").cast("float").alias("euclidean_distance")
-        )
+        asked = spread_join(batch, seeds, "title", "request_id").select("request_id", "seed_id")
+        return title_results(catalog, asked).select("request_id", "rank", "id", "euclidean_distance")
 
     stream = request_stream(spark, folder, "rec_requests", REC_SCHEMA)
     _run(stream, answer, output, checkpoint)

@@ -29,16 +29,18 @@ def burst_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zero_result_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-empty debounced terms that get no suggestion, with bursts and clients."""
+    """Non-empty debounced terms that get no suggestion, with bursts and clients.
+
+    Bursts are counted by client first, so a term that everyone types is one
+    row by the time it is looked up.
+    """
     bursts = debounce(keystrokes(spark, folder)).where(
         F.col("query").isNotNull() & (F.col("query") != "")
     )
-    terms = bursts.select("query").distinct()
-    answered = suggest(title_index(spark, folder), terms.withColumn("term", F.col("query")), "term").select(
-        F.col("term").alias("query")
-    ).distinct()
-    misses = bursts.join(answered, "query", "left_anti")
-    return misses.groupBy("query").agg(
-        F.count(F.lit(1)).cast("bigint").alias("bursts"),
-        F.countDistinct("client_id").cast("bigint").alias("clients"),
+    by_client = bursts.groupBy("query", "client_id").agg(F.count(F.lit(1)).alias("bursts"))
+    terms = by_client.groupBy("query").agg(
+        F.sum("bursts").alias("bursts"), F.count("client_id").alias("clients")
     )
+    asked = terms.select("query", F.col("query").alias("term"))
+    answered = suggest(title_index(spark, folder), asked, "term").where(F.col("rank") == 1)
+    return terms.join(answered.select(F.col("term").alias("query")), "query", "left_anti")

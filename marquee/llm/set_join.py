@@ -72,7 +72,8 @@ def _sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         holders = np.diff(np.append(np.flatnonzero(new), len(keys)))
         repeated = holders > 1
         hits = np.bincount(owners[np.repeat(repeated, holders)], minlength=len(digests))
-        yield _frame(names, digests, digests, hits.astype(np.int32), (counts - sizes // 5).astype(np.int32))
+        needed = np.maximum(counts - sizes // 5, 0)  # never -1, which marks the rows of keys
+        yield _frame(names, digests, digests, hits.astype(np.int32), needed.astype(np.int32))
         senders = np.where(repeated, 0, digests[owners[new]])
         nothing = np.zeros(len(senders), np.int32)
         yield _frame(names, keys[new], senders, nothing, nothing - 1)

@@ -44,7 +44,8 @@ def test_distinct_documents_keep_their_columns(docs):
     assert sorted(texts) == sorted({(row["text"] or "").translate(LOWER) for row in docs.collect()})
 
 
-def test_near_duplicates(docs, rows):
+def near_groups(rows):
+    """Number of five-word runs and lowest linked id of each document, comparing every pair."""
     sets = {}
     for key, text, *_ in rows:
         words = WORD.findall((text or "").translate(LOWER))
@@ -56,11 +57,25 @@ def test_near_duplicates(docs, rows):
             common = len(sets[key] & sets[other])
             if sets[key] and 100 * common >= 80 * (len(sets[key]) + len(sets[other]) - common):
                 links[key] = min(links[key], links[other])
+    return {key: (len(runs), links[key]) for key, runs in sets.items()}
+
+
+def test_near_duplicates(docs, rows):
     found = set_join.near_duplicates(docs).collect()
     assert len(found) == len(rows)
-    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == {
-        key: (len(runs), links[key]) for key, runs in sets.items()
-    }
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == near_groups(rows)
+
+
+def test_near_duplicates_among_short_texts(spark):
+    # Made-up texts of 8 to 20 words, each followed by a copy with one more word.
+    dice, rows = np.random.default_rng(6), []
+    for number in range(500):
+        text = " ".join(f"w{word}" for word in dice.integers(0, 3000, 8 + number % 13))
+        rows += [(2 * number + 1, text), (2 * number + 2, f"{text} more")]
+    found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = near_groups(rows)
+    assert sum(key != group for key, (_, group) in expected.items()) == 500
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == expected
 
 
 def test_repeated_lines(docs, rows):

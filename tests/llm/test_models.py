@@ -1,5 +1,8 @@
 """Held-out accuracy of the models, on texts made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,30 @@ def test_domain_score_prefers_the_target(judged, docs, no_docs, rows):
     assert domain_score.score_documents(no_docs, no_docs).count() == 0
 
 
+def test_domain_score_counts_every_word_and_pair(docs, rows):
+    space = " \t\n\x0b\x0c\r"
+    texts = [(key, "".join(" " if one in space else one for one in (text or "").lower()).split(" ")) for key, text, *_ in rows]
+    texts = [(key, [word for word in words if word]) for key, words in texts]
+    models = []
+    for members in ([words for key, words in texts if key in (1, 7, 12)], [words for _, words in texts]):
+        models.append((Counter(word for words in members for word in words), Counter(pair for words in members for pair in zip(words, words[1:]))))
+    distinct, expected = len(models[1][0]), []
+    for key, words in texts:
+        means = []
+        for (singles, pairs), own in zip(models, (key in (1, 7, 12), 1)):
+            loss = 0.0
+            for before, word in zip([None, *words], words):
+                alone = (max(singles[word] - own, 0) + 0.1) / (singles.total() + 0.1 * distinct)
+                context = max(singles[before] - own, 0) if before else 0
+                together = min(max(pairs[before, word] - own, 0), context)
+                loss -= math.log((together + 20 * alone) / (context + 20))
+            means.append(loss / max(len(words), 1))
+        expected.append((key or 0, len(words), *means))
+    found = domain_score.score_documents(docs, docs.where("doc_id IN (1, 7, 12)")).collect()
+    found = sorted((row["doc_id"] or 0, row["n_words"], row["target_loss"], row["background_loss"]) for row in found)
+    assert np.allclose(found, sorted(expected))
+
+
 def test_trie_connects_what_pairs_connect():
     dice = np.random.default_rng(2)
     sets = []

@@ -5,7 +5,7 @@ from marquee.operators.cleaning import CatalogSplit, id_conflicts
 from marquee.operators.recommend import recommend
 from marquee.spec import TRIMMED_SPEC
 
-from conftest import GOLDEN, raw_frame
+from golden import GOLDEN, raw_frame
 
 
 def test_golden_rows_survive(golden_raw):

@@ -4,7 +4,7 @@ import glob
 import os
 
 import pytest
-from conftest import GOLDEN, raw_frame
+from golden import GOLDEN, raw_frame
 
 from marquee.__main__ import main
 from marquee.operators.joins import spread_join

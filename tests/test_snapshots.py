@@ -3,7 +3,7 @@ import datetime as dt
 from marquee.operators.snapshots import merge_snapshots, snapshot_changes
 from marquee.spec import RAW_COLUMNS
 
-from conftest import raw_frame
+from golden import raw_frame
 
 COLS = ("id", "title", "vote_average")
 

@@ -51,6 +51,20 @@ def load_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, encoding, tokenizer: str) -> np.ndarray:
+    """The ids of ``text``.
+
+    The fast encoder's regular expression gives up on about a million blanks in a
+    row; the library that the tokenizer file belongs to encodes such a text.
+    """
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048) -> DataFrame:
     """Cut each document's tokens, with an end token, into pieces of at most ``window``.
 
@@ -67,8 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048) -> DataFra
                 part = batch.slice(first, 500)
                 rows = []
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    tokens = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    tokens = np.append(tokens, END_TOKEN).astype("<u4")
+                    tokens = np.append(token_ids(text or "", encoding, tokenizer), END_TOKEN).astype("<u4")
                     for start in range(0, len(tokens), window):
                         piece = tokens[start : start + window]
                         rows.append((doc, start, len(piece), len(tokens), piece.tobytes()))

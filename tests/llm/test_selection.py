@@ -183,3 +183,13 @@ def test_empty_tables(no_docs):
     assert fingerprints.with_next(no_docs, ["text"]).count() == 0
     assert mixing.mix_sources(no_docs).count() == 0
     assert sharding.shard_documents(no_docs).count() == 0
+
+
+def test_tokens_of_very_long_runs():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoding, tokenizer = packing.load_encoding(path), Tokenizer.from_file(path)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" * 2_000_000, " \n\t\n" * 500_000 + "."):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(text, encoding, path).tolist() == expected

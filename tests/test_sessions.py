@@ -36,13 +36,3 @@ def test_chunk_edges_are_stitched(spark):
     large = _bursts(debounce(events))
     assert small == large
     assert [(q, n) for _, _, q, n in small] == [("q4750", 20), ("z", 1)]
-
-
-def test_late_events_are_those_behind_the_watermark(spark):
-    from marquee.streaming.keystrokes import late_events
-
-    # arrival order is event_id order; event 4 arrives 130 s behind the newest
-    rows = [(1, 0, "a"), (1, 200_000, "b"), (2, 210_000, "c"), (2, 70_000, "late"), (1, 150_000, "ok")]
-    got = late_events(_events(spark, rows), delay_ms=120_000, bucket_rows=2).collect()
-    assert [(r.event_id, r.query) for r in got] == [(4, "late")]
-

@@ -8,6 +8,7 @@ from marquee.operators.sessions import debounce
 from marquee.session import scratch_path
 from marquee.sources.tables import input_table
 from marquee.streaming import keystrokes as ks
+from marquee.streaming import lateness
 from marquee.streaming import requests as rq
 
 
@@ -96,3 +97,30 @@ def test_a_folder_of_part_files_reads_like_one_file(spark, data_dir, tmp_path):
     one = run_debounce(spark, source, str(tmp_path / "a"), str(tmp_path / "a-state"))
     many = run_debounce(spark, str(tmp_path / "parts"), str(tmp_path / "b"), str(tmp_path / "b-state"))
     assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_late_keystrokes_are_those_the_debounce_drops(spark, tmp_path):
+    import datetime as dt
+
+    start, arrived = dt.datetime(2026, 3, 2, 12), []
+    # Each file is ten minutes of typing by two clients; some values arrive much later.
+    for file in range(5):
+        rows = [(file * 100 + at, at % 2, start + dt.timedelta(minutes=10 * file, seconds=15 * at), f"q{at}") for at in range(40)]
+        if file > 1:
+            rows += [(file * 100 + 50 + at, 3, start + dt.timedelta(minutes=5 * at), "late") for at in range(2 * file)]
+        arrived += rows
+        path = str(tmp_path / "in" / f"keys-{file}.parquet")
+        spark.createDataFrame(rows, ks.KEYSTROKE_SCHEMA).coalesce(1).write.parquet(path)
+        if file in (2, 4):
+            # The second run goes on where the first one stopped.
+            lateness.run_sorting(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp"), table="keys-*")
+    late, kept = _rows(lateness.too_late(spark, str(tmp_path / "out")).drop("watermark")), _rows(lateness.in_time(spark, str(tmp_path / "out")))
+    assert sorted(late + kept) == sorted(arrived) and len(late) > 5
+
+    query = (
+        ks.closed_bursts(ks.keystroke_stream(spark, str(tmp_path / "in"), "keys-*"))
+        .writeStream.format("noop").option("checkpointLocation", str(tmp_path / "debounce")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    dropped = sum(state["numRowsDroppedByWatermark"] for batch in query.recentProgress for state in batch["stateOperators"])
+    assert dropped == len(late)

@@ -11,8 +11,8 @@ their union. No linked pair is missed; the work is cut down in steps:
    meet under those alone.
 3. Documents that meet are joined in a prefix tree. First each document goes
    under a single shingle, which finds most groups of copies; then under the
-   largest group it meets; then only pairs that still meet elsewhere, in
-   different groups, are compared.
+   largest group it meets. What is left are pairs in different groups; they are
+   compared if the places of their first common shingle allow a link.
 
 Documents with the same set count as one throughout. Very common shingles are
 combined within each batch before anything moves.
@@ -96,8 +96,8 @@ def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lowest, highest = np.minimum.reduceat(digests, starts), np.maximum.reduceat(digests, starts)
     known = np.logical_or.reduceat(digests == 0, starts)
     shared = np.repeat((lowest != highest) | known, np.diff(np.append(starts, len(keys))))
-    found, counts = np.unique(digests[shared & (digests != 0)], return_counts=True)
-    yield _frame(["digest", "hits", "needed"], found, counts.astype(np.int32), np.full(len(found), -(1 << 30), np.int32))
+    found = digests[shared & (digests != 0)]
+    yield _frame(["digest", "hits", "needed"], found, np.ones(len(found), np.int32), np.full(len(found), -(1 << 30), np.int32))
 
 
 def possible_partners(docs: DataFrame) -> DataFrame:
@@ -140,10 +140,12 @@ def document_sets(docs: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def first_shingles(sets: DataFrame) -> DataFrame:
-    """``key, digest, n_shingles, holders``: the rarest shingles of each set, as far as others hold them.
+    """``key, digest, n_shingles, holders, position, leading``: the rarest shingles of each set, as far as others hold them.
 
-    Linked sets share one of their first n/5 + 1 shingles in any common order.
-    Shingles no other set holds come first and use up their places.
+    All sets are ordered alike, shingles with few holders first; those no other set
+    holds come before them and take up positions. Of two linked sets the larger has
+    their first common shingle among its first n/5 + 1. The smaller has it among its
+    first n/9 + 1, which are called leading.
     """
     keys = sets.select("digest", "n_shingles", F.explode("shingles").alias("key"))
     holders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -153,8 +155,10 @@ def first_shingles(sets: DataFrame) -> DataFrame:
         F.row_number().over(of_set.orderBy("holders", "key")).alias("place"),
         F.count(F.lit(1)).over(of_set).alias("shared"),
     )
-    places = F.floor(F.col("n_shingles") / 5) + 1 - (F.col("n_shingles") - F.col("shared"))
-    return ranked.where(F.col("place") <= places).select("key", "digest", "n_shingles", "holders")
+    placed = ranked.withColumn("position", F.col("n_shingles") - F.col("shared") + F.col("place"))
+    first = placed.where(F.col("position") <= F.floor(F.col("n_shingles") / 5) + 1)
+    leading = F.col("position") <= F.floor(F.col("n_shingles") / 9) + 1
+    return first.select("key", "digest", "n_shingles", "holders", "position", leading.alias("leading"))
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
@@ -184,10 +188,10 @@ def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _probe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the set a group is named after and the others in it."""
+    """Links between the ``probe`` of each group and the others in it."""
     for digests, sets, rows in _groups(batches):
         trie = SetTrie(sets, rows["n_shingles"].to_pylist())
-        probe = int(np.flatnonzero(digests == rows["group"][0].as_py())[0])
+        probe = int(np.flatnonzero(digests == rows["probe"][0].as_py())[0])
         for number in range(len(digests)):
             if number != probe:
                 trie.add(number)
@@ -199,7 +203,7 @@ def _probe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _joined(members: DataFrame, sets: DataFrame, join) -> DataFrame:
     """Bring each group's sets together and join them there."""
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = members.select("group", "digest").join(sets, "digest").select("group", "digest", "n_shingles", "shingles")
+    rows = members.join(sets, "digest").select(*members.columns, "n_shingles", "shingles")
     return rows.repartition(parts, "group").mapInArrow(join, "a bigint, b bigint")
 
 
@@ -217,54 +221,73 @@ def homes(firsts: DataFrame, roots: DataFrame) -> DataFrame:
     return met.join(home.select("digest", F.col("largest.root").alias("home")), "digest")
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """``group, digest`` so that any two members of a home share a group of bounded size.
+def in_slices(members: DataFrame) -> DataFrame:
+    """``group, digest``: each home dealt out into groups of bounded size, twice if it needs several.
 
-    A large home is cut into blocks, and each pair of blocks is a group.
+    Most variants of one text link with each other, so the second deal connects
+    what the first one separates. Pairs that never met are left to ``open_pairs``.
     """
-    sizes = members.groupBy("home").agg((F.floor(F.count(F.lit(1)) / GROUP) + 1).alias("blocks"))
-    block = F.pmod(F.xxhash64("digest"), "blocks")
-    paired = members.join(sizes, "home").select(
-        "home", "digest", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    return paired.select(F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "digest")
+    sizes = members.groupBy("home").agg((F.floor(F.count(F.lit(1)) / GROUP) + 1).alias("slices"))
+    deals = F.explode(F.sequence(F.lit(0), F.least(F.col("slices") - 1, F.lit(1))))
+    dealt = members.join(sizes, "home").withColumn("deal", deals)
+    group = F.xxhash64("home", "deal", F.pmod(F.xxhash64("digest", "deal"), "slices"))
+    return dealt.select(group.alias("group"), "digest")
 
 
-def set_links(sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` between digests that connect exactly the sets that similar pairs connect."""
-    firsts = store(first_shingles(sets), "first-shingles")
-    # One shingle for each set; very common ones are split into slices of bounded size.
-    chosen = firsts.groupBy("digest").agg(F.min(F.struct("key", "holders")).alias("first"))
-    slices = F.floor(F.col("first.holders") / GROUP) + 1
-    chosen = chosen.select("digest", F.xxhash64("first.key", F.pmod("digest", slices)).alias("group"))
-    near = store(_joined(chosen, sets, _join_groups), "near-links")
-    met = store(homes(firsts, components(near)), "homes")
-    at_home = store(_joined(in_blocks(met.select("home", "digest").distinct()), sets, _join_groups), "home-links")
-    roots = components(near.unionByName(at_home))
+def open_pairs(firsts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``digest, other_digest``: sets of different groups so far that could still be linked.
 
-    # What is left are sets of different homes that meet; equal memberships count once.
+    They are looked at under their first common shingle. What follows it in both
+    sets is the most they can share, which rules out nearly all sets that have only
+    a template or a passage in common.
+    """
+    met = firsts.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    # Shingles that the same sets meet under count once, by the first of them in order.
     membership = met.groupBy("key").agg(
-        F.min("home").alias("low"),
-        F.max("home").alias("high"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.first("holders").alias("holders"),
         F.count(F.lit(1)).alias("rows"),
         F.bit_xor(F.xxhash64("digest")).alias("one"),
         F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("two"),
     )
-    keys = membership.where("low <> high").groupBy("rows", "one", "two").agg(F.min("key").alias("key"))
-    grouped = met.drop("root").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    rest = store(grouped.withColumn("root", F.coalesce("root", "digest")).join(keys.select("key"), "key"), "meetings")
-    columns = ["digest", "n_shingles", "root", "home"]
-    other = rest.select("key", *[F.col(name).alias(f"other_{name}") for name in columns])
-    # Sizes must allow 80%: the smaller set has at least 0.8 times the shingles of the larger.
+    keys = membership.where("low <> high").groupBy("rows", "one", "two").agg(F.min(F.struct("holders", "key")).alias("first"))
+    rest = store(met.join(keys.select(F.col("first.key").alias("key")), "key"), "meetings")
+    other = rest.select("key", *[F.col(name).alias(f"other_{name}") for name in rest.columns if name != "key"])
+    # The smaller set must have the shingle among its leading ones, and sizes and what is left must allow 80%.
     fits = (
-        "root <> other_root AND home <> other_home AND digest < other_digest"
-        " AND 5 * least(n_shingles, other_n_shingles) >= 4 * greatest(n_shingles, other_n_shingles)"
+        "root <> other_root AND leading AND (n_shingles < other_n_shingles OR n_shingles = other_n_shingles AND digest <> other_digest)"
+        " AND 5 * n_shingles >= 4 * other_n_shingles"
+        " AND 9 * (1 + least(n_shingles - position, other_n_shingles - other_position)) >= 4 * (n_shingles + other_n_shingles)"
     )
-    pairs = store(rest.join(other, "key").where(fits).select("digest", "other_digest").distinct(), "pairs")
-    probes = pairs.select(F.col("digest").alias("group"), F.col("other_digest").alias("digest")).unionByName(
-        pairs.select(F.col("digest").alias("group"), "digest").distinct()
+    pairs = rest.join(other, "key").where(fits).select("digest", "other_digest")
+    return pairs.select(F.least("digest", "other_digest").alias("digest"), F.greatest("digest", "other_digest").alias("other_digest")).distinct()
+
+
+def probes(pairs: DataFrame) -> DataFrame:
+    """``group, probe, digest``: each first set of ``pairs`` with its partners, in groups of bounded size."""
+    sizes = pairs.groupBy("digest").agg((F.floor(F.count(F.lit(1)) / GROUP) + 1).alias("slices"))
+    partners = pairs.join(sizes, "digest").select(
+        F.xxhash64("digest", F.pmod(F.xxhash64("other_digest"), "slices")).alias("group"), F.col("digest").alias("probe"), F.col("other_digest").alias("digest")
     )
-    return roots.toDF("a", "b").unionByName(_joined(probes, sets, _probe_groups))
+    return partners.unionByName(partners.select("group", "probe", F.col("probe").alias("digest")).distinct())
+
+
+def set_links(sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between digests that connect exactly the sets that similar pairs connect."""
+    prefixes = store(first_shingles(sets), "first-shingles")
+    leading = prefixes.where("leading").select("key").distinct()
+    firsts = store(prefixes.join(leading, "key", "left_semi"), "meeting-shingles")
+    # One shingle for each set; very common ones are split into slices of bounded size.
+    chosen = firsts.groupBy("digest").agg(F.min(F.struct("key", "holders")).alias("first"))
+    slices = F.floor(F.col("first.holders") / GROUP) + 1
+    chosen = chosen.select("digest", F.xxhash64("first.key", F.pmod("digest", slices)).alias("group"))
+    near = store(_joined(chosen, sets, _join_groups), "near-links")
+    members = store(homes(firsts, components(near)).select("home", "digest").distinct(), "homes")
+    at_home = store(_joined(in_slices(members), sets, _join_groups), "home-links")
+    roots = store(components(near.unionByName(at_home)), "roots")
+    pairs = store(open_pairs(firsts, roots), "pairs")
+    return roots.toDF("a", "b").unionByName(_joined(probes(pairs), sets, _probe_groups))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

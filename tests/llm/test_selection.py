@@ -1,6 +1,7 @@
 """Deduplication, mixing, sharding and packing against plain Python versions."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -52,11 +53,13 @@ def near_groups(rows):
         runs = {tuple(words[at : at + 5]) for at in range(len(words) - 4)} if len(words) > 4 else {tuple(words)}
         sets[key] = runs if words else set()
     links = {key: key for key in sets}
-    for key in sorted(key for key in sets if key):
-        for other in range(1, key):
+    keys = sorted(key for key in sets if key is not None)
+    for key in keys:
+        for other in keys[: keys.index(key)]:
             common = len(sets[key] & sets[other])
             if sets[key] and 100 * common >= 80 * (len(sets[key]) + len(sets[other]) - common):
-                links[key] = min(links[key], links[other])
+                low, high = sorted((links[key], links[other]))
+                links = {one: low if group == high else group for one, group in links.items()}
     return {key: (len(runs), links[key]) for key, runs in sets.items()}
 
 
@@ -193,3 +196,19 @@ def test_tokens_of_very_long_runs():
     for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" * 2_000_000, " \n\t\n" * 500_000 + "."):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert packing.token_ids(text, encoding, path).tolist() == expected
+
+
+def test_near_duplicates_on_templates_and_in_large_families(spark, monkeypatch):
+    """Invented texts: variants of one text that drift apart, and many texts that share a template only."""
+    monkeypatch.setattr(set_join, "GROUP", 20)
+    dice, rows = random.Random(9), []
+    template = [f"form{at}" for at in range(100)]
+    for key in range(150):  # own words after the template, from none to many
+        own = [f"own{key}x{at}" for at in range(dice.choice([0, 3, 8, 12, 15, 20, 26]))]
+        rows.append((key, " ".join(template + own)))
+    words = [f"word{at}" for at in range(120)]
+    for key in range(150, 300):
+        words[dice.randrange(120)] = f"new{key}"
+        rows.append((key, " ".join(words)))
+    found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == near_groups(rows)

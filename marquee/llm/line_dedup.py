@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import ASCII_SPACE, ascii_lower, documents, store, without
+from marquee.llm.fingerprints import let
 from marquee.session import scratch_path
 
 
@@ -91,8 +92,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 5,
     """
     docs = without(docs, "n_lines", "n_dropped").withColumn("text", F.coalesce("text", F.lit("")))
     version = F.xxhash64("text")
-    parts = docs.select(
-        "doc_id", version.alias("_version"), F.posexplode(F.split("text", "\n")).alias("_position", "_line")
+    # The text is hashed before it is taken apart, once and not for every line.
+    parts = docs.select("doc_id", "text", version.alias("_version")).select(
+        "doc_id", "_version", F.posexplode(F.split("text", "\n")).alias("_position", "_line")
     ).withColumn("_line", line_key(F.col("_line")))
     owner = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     lines = store(
@@ -113,22 +115,26 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 5,
         # A key that is not new, or new but first in another document of the batch.
         again = batch.join(firsts, "key", "left").where(~F.col("owner").eqNullSafe(F.col("_first")))
         repeats.append(again.select("owner.doc_id", "_version", "_position"))
+    # The new columns' names are free until the end, so no input column can clash with them.
     dropped = (
         reduce(DataFrame.unionByName, repeats)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("_version").alias("_of"))
-        .agg(F.collect_set("_position").alias("_dropped"))
+        .groupBy(F.struct("doc_id", F.col("_version").alias("version")).alias("n_lines"))
+        .agg(F.collect_set("_position").alias("n_dropped"))
     )
     runs.close()
 
-    marked = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_of")), "left")
-    split = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_dropped"))
-    cleaned = F.array_join(F.transform(kept, lambda position: F.get(split, position)), "\n")
-    return (
-        marked.withColumn("n_lines", F.size(split).cast("bigint"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint"))
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(cleaned))
-        .drop("_id", "_of", "_dropped")
+    own = F.struct("doc_id", version.alias("version"))
+    marked = docs.join(dropped, own == F.col("n_lines"), "left")
+
+    def cleaned(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("n_dropped"))
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    lines = F.split("text", "\n")
+    return marked.select(
+        *[F.when(F.col("n_dropped").isNull(), F.col("text")).otherwise(let(lines, cleaned)).alias(name) if name == "text" else name for name in docs.columns],
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.coalesce(F.size("n_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
 
 

@@ -212,3 +212,12 @@ def test_near_duplicates_on_templates_and_in_large_families(spark, monkeypatch):
         rows.append((key, " ".join(words)))
     found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == near_groups(rows)
+
+
+def test_lines_of_a_long_text_and_clashing_names(spark, tmp_path):
+    long = "\n".join(f"line number {at}" for at in range(64_000))
+    rows = [(1, "line number 5", 1, 2), (2, long, 3, 4)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, _id int, _dropped int").write.parquet(str(tmp_path / "long"))
+    found = line_dedup.drop_repeated_lines(spark.read.parquet(str(tmp_path / "long"))).orderBy("doc_id").collect()
+    assert [tuple(row)[2:] for row in found] == [(1, 2, 1, 0), (3, 4, 64_000, 1)]
+    assert found[1]["text"] == long.replace("line number 5\n", "", 1)

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import documents, labels, without
-from marquee.llm.words import chunks
 
-ORDERS = (4, 6, 8)  # bytes of UTF-8
+ORDERS = (4, 6, 8)
+CHUNK_CHARS = 1 << 20
 BUCKETS = 1 << 20
 THRESHOLD = 0.3
 
@@ -31,12 +31,23 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def lowered(text: str) -> bytes:
-    return text.lower().encode()
+def characters(texts: list) -> Iterator[tuple]:
+    """Runs of whole texts: first, last, their lower-cased code points and where each starts.
+
+    Each text is enclosed in spaces; a null text counts as empty.
+    """
+    first, total, parts = 0, 0, []
+    for at, text in enumerate(texts):
+        parts.append(f" {(text or '').lower()} ")
+        total += len(parts[-1])
+        if total >= CHUNK_CHARS or at == len(texts) - 1:
+            letters = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+            yield first, at + 1, letters, np.cumsum([0, *map(len, parts)])
+            first, total, parts = at + 1, 0, []
 
 
 def ngrams(letters: np.ndarray, order: int) -> np.ndarray:
-    """A bucket for the n-gram that starts at each byte (the last ones are left out)."""
+    """A bucket for the n-gram that starts at each character (the last ones are left out)."""
     hashed = np.full(max(0, len(letters) - order + 1), order, np.uint32)
     for step in range(order):
         hashed *= np.uint32(0x01000193)
@@ -79,7 +90,7 @@ def fit_weights(texts: list, toxic: np.ndarray, passes: int = 12, penalty: float
     if len(set(toxic.tolist())) < 2:
         return np.zeros(BUCKETS, np.float32), 30.0 if len(toxic) and toxic[0] else -30.0
     features, sizes = [], []
-    for first, last, letters, starts in chunks(texts, lowered):
+    for first, last, letters, starts in characters(texts):
         owners, buckets = found(letters, starts)
         edges = np.searchsorted(owners, np.arange(last - first + 1))
         features += [buckets[start:end].astype(np.int32) for start, end in zip(edges, edges[1:])]
@@ -105,7 +116,7 @@ def fit_weights(texts: list, toxic: np.ndarray, passes: int = 12, penalty: float
 def probabilities(texts: list, weights: np.ndarray, intercept: float) -> np.ndarray:
     scores = np.zeros(len(texts))
     wanted = weights != 0
-    for first, last, letters, starts in chunks(texts, lowered):
+    for first, last, letters, starts in characters(texts):
         owners, buckets = found(letters, starts, wanted)
         sums = np.bincount(owners, weights[buckets], last - first)
         scores[first:last] = sums / np.sqrt(np.diff(starts))

@@ -20,7 +20,7 @@ import sys
 
 from marquee.operators.recommend import recommend as films_like
 from marquee.operators.search import autocomplete as complete
-from marquee.plans import catalog, embeddings, keystrokes, recommend, search, streams
+from marquee.plans import catalog, clients, embeddings, keystrokes, recommend, search, streams
 from marquee.session import build_session
 from marquee.sources.tables import read_table
 
@@ -36,6 +36,9 @@ JOBS = {
     "tag_vocabulary": catalog.tag_vocabulary,
     "feature_ranges": catalog.feature_ranges,
     "scaled_feature_vectors": catalog.scaled_feature_vectors,
+    "closest_titles": clients.closest_titles,
+    "suggestion_picks": clients.suggestion_picks,
+    "client_recommendations": clients.client_recommendations,
     "recommend_batch": recommend.recommend_batch,
     "item_similarity_table": recommend.item_similarity_table,
     "result_cards": recommend.result_cards,

@@ -19,6 +19,31 @@ def model_rows(split_rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
     )
 
 
+def display_rows(split_rows: DataFrame) -> DataFrame:
+    """The columns of the processed catalog that are shown to users, missing texts filled."""
+    return fill_missing(split_rows).select(
+        "id",
+        "title",
+        F.col("t_vote_average").alias("vote_average"),
+        "release_date",
+        F.col("t_runtime").alias("runtime"),
+        "overview",
+        "poster_path",
+        "genres",
+    )
+
+
+def catalog_table(split_rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """The processed catalog of some rows and their scaled feature cells, key ``id``."""
+    empty = F.create_map().cast("map<int,double>")
+    return (
+        display_rows(split_rows)
+        .join(feature_maps(cells), "id", "left")
+        .withColumn("features", F.coalesce("features", empty))
+        .select(*CATALOG_COLUMNS)
+    )
+
+
 class CatalogBuild:
     """Everything one catalog build derives from a raw export.
 
@@ -42,23 +67,7 @@ class CatalogBuild:
     @property
     def catalog(self) -> DataFrame:
         """The processed catalog, one row per catalog film, key ``id``."""
-        maps = feature_maps(self.cells)
-        display = fill_missing(self.rows).select(
-            "id",
-            "title",
-            F.col("t_vote_average").alias("vote_average"),
-            "release_date",
-            F.col("t_runtime").alias("runtime"),
-            "overview",
-            "poster_path",
-            "genres",
-        )
-        empty = F.create_map().cast("map<int,double>")
-        return (
-            display.join(maps, "id", "left")
-            .withColumn("features", F.coalesce("features", empty))
-            .select(*CATALOG_COLUMNS)
-        )
+        return catalog_table(self.rows, self.cells)
 
     def unpersist(self) -> None:
         self.rows.unpersist()

@@ -56,36 +56,77 @@ def tag_counts(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     return per_block.select("id", "block", F.inline(token_counts(F.col("tokens"))))
 
 
+def numbered(entries: DataFrame, order: list) -> DataFrame:
+    """``entries`` with ``idx``, their place from 0 in the given order, which must have no ties.
+
+    Entries are cut into ranges of that order and numbered within each; the sizes
+    of the ranges before it then shift every range to its place.
+    """
+    cut = entries.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cut.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    shifts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    placed = cut.withColumn("place", place).join(shifts, "part")
+    return placed.select(*entries.columns, (F.col("shift") + F.col("place")).cast("int").alias("idx"))
+
+
+def value_counts(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """How many rows have which value of each dimension: ``block, token, value, rows``.
+
+    The whole model follows from these counts. Unlike totals and ranges they can
+    be added and subtracted, so a model can follow its rows without reading them all.
+    """
+    return token_cells(rows, spec).groupBy("block", "token", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def add_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``value_counts`` after some rows came and others went."""
+    gone = removed.withColumn("rows", -F.col("rows"))
+    merged = counts.unionByName(added).unionByName(gone).groupBy("block", "token", "value")
+    return merged.agg(F.sum("rows").alias("rows")).where("rows > 0")
+
+
+def vocabulary_of(counts: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """``fit_vocabulary`` from the ``value_counts`` of the rows."""
+    tags = counts.where("block <> 'numeric'").groupBy("block", "token")
+    totals = tags.agg(F.sum(F.col("value").cast("bigint") * F.col("rows")).alias("total"))
+    first = (F.col("block") == "numeric") & (F.col("token") == spec.numeric[0])
+    return _layout(totals, counts.where(first).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("total")), spec)
+
+
+def ranges_of(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``fit_ranges`` from the ``value_counts`` of the rows."""
+    stats = counts.groupBy("block", "token").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("rows").alias("n")
+    )
+    return _with_absent(stats.join(vocabulary.select("block", "token", "idx"), ["block", "token"]))
+
+
 def fit_vocabulary(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The vocabulary and dimension layout: ``block, token, total, idx``.
 
     Tokens of each block by total count descending, then token; blocks in
     layout order; then one ``numeric`` row per numeric attribute, in spec
-    order, with the number of rows as its total. The vocabulary is the set of
-    distinct tokens, a fitted model far smaller than the rows, so one ordered
-    pass numbers it.
+    order, with the number of rows as its total.
     """
     totals = tag_counts(rows, spec).groupBy("block", "token").agg(F.sum("count").cast("bigint").alias("total"))
+    return _layout(totals, rows.agg(F.count(F.lit(1)).cast("bigint").alias("total")), spec)
+
+
+def _layout(totals: DataFrame, n_rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     numeric = F.array(
         *[F.struct(F.lit(name).alias("token"), F.lit(i).alias("pos")) for i, name in enumerate(spec.numeric)]
     )
-    numeric_rows = rows.agg(F.count(F.lit(1)).cast("bigint").alias("total")).select(
-        F.lit("numeric").alias("block"), F.inline(numeric), "total"
-    )
+    numeric_rows = n_rows.select(F.lit("numeric").alias("block"), F.inline(numeric), "total")
     entries = totals.withColumn("pos", F.lit(None).cast("int")).unionByName(numeric_rows)
     within_block = F.coalesce(F.col("pos").cast("bigint"), -F.col("total"))
-    order = Window.orderBy(_block_order(spec), within_block, F.col("token"))
-    return entries.select(
-        "block", "token", "total", (F.row_number().over(order) - 1).cast("int").alias("idx")
-    )
+    order = [_block_order(spec), within_block, F.col("token")]
+    return numbered(entries, order).select("block", "token", "total", "idx")
 
 
-def raw_cells(rows: DataFrame, vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Unscaled cells ``(id, idx, value)`` of ``rows``; numeric cells always present.
-
-    Tag counts and numeric values meet the vocabulary in one equi-join on
-    ``(block, token)``; tokens missing from the vocabulary are ignored.
-    """
+def token_cells(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Tag counts and numeric values of ``rows``: ``id, block, token, value``."""
     tag_part = tag_counts(rows, spec).select(
         "id", "block", "token", F.col("count").cast("double").alias("value")
     )
@@ -95,9 +136,16 @@ def raw_cells(rows: DataFrame, vocabulary: DataFrame, spec: FeatureSpec = DEFAUL
             for name in spec.numeric
         ]
     )
-    numeric_part = rows.select("id", F.lit("numeric").alias("block"), F.inline(numeric))
-    cells = tag_part.unionByName(numeric_part)
-    return cells.join(vocabulary.select("block", "token", "idx"), ["block", "token"]).select(
+    return tag_part.unionByName(rows.select("id", F.lit("numeric").alias("block"), F.inline(numeric)))
+
+
+def raw_cells(rows: DataFrame, vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Unscaled cells ``(id, idx, value)`` of ``rows``; numeric cells always present.
+
+    Tag counts and numeric values meet the vocabulary in one equi-join on
+    ``(block, token)``; tokens missing from the vocabulary are ignored.
+    """
+    return token_cells(rows, spec).join(vocabulary.select("block", "token", "idx"), ["block", "token"]).select(
         "id", "idx", "value"
     )
 
@@ -112,6 +160,10 @@ def fit_ranges(cells: DataFrame) -> DataFrame:
     stats = cells.groupBy("idx").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n")
     )
+    return _with_absent(stats)
+
+
+def _with_absent(stats: DataFrame) -> DataFrame:
     absent = F.col("n") < F.max("n").over(Window.partitionBy())
     return stats.select(
         "idx",

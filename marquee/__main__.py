@@ -20,9 +20,9 @@ import sys
 
 from marquee.operators.recommend import recommend as films_like
 from marquee.operators.search import autocomplete as complete
-from marquee.plans import catalog, clients, embeddings, keystrokes, recommend, search, streams
+from marquee.plans import catalog, clients, embeddings, keystrokes, recommend, search, streams, upkeep
 from marquee.session import build_session
-from marquee.sources.tables import read_table
+from marquee.sources.tables import input_table, read_table
 
 JOBS = {
     "build_catalog": catalog.build_catalog,
@@ -39,6 +39,9 @@ JOBS = {
     "closest_titles": clients.closest_titles,
     "suggestion_picks": clients.suggestion_picks,
     "client_recommendations": clients.client_recommendations,
+    "also_requested": clients.also_requested,
+    "next_film_ranks": clients.next_film_ranks,
+    "arrival_alerts": clients.arrival_alerts,
     "recommend_batch": recommend.recommend_batch,
     "item_similarity_table": recommend.item_similarity_table,
     "result_cards": recommend.result_cards,
@@ -60,7 +63,7 @@ JOBS = {
 }
 
 
-CATALOG_JOBS = ("catalog_from_csv", "recommend", "autocomplete")
+CATALOG_JOBS = ("catalog_from_csv", "follow_snapshots", "recommend", "autocomplete")
 
 
 def main(argv=None) -> int:
@@ -73,6 +76,7 @@ def main(argv=None) -> int:
     parser.add_argument("--title", help="title to recommend films for")
     parser.add_argument("--query", help="text to complete")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing catalog")
+    parser.add_argument("--single-line", action="store_true", help="no value of the CSV export holds a line break")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -84,7 +88,11 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master, app_name=f"marquee {args.job}")
     if args.job == "catalog_from_csv":
-        catalog.catalog_from_csv(spark, args.input, args.output, args.overwrite)
+        catalog.catalog_from_csv(spark, args.input, args.output, args.overwrite, not args.single_line)
+        return 0
+    if args.job == "follow_snapshots":
+        films, updates = (input_table(spark, args.input, name) for name in ("film_rows", "film_updates"))
+        upkeep.follow_snapshots(films, updates, args.output)
         return 0
     if args.job == "recommend":
         result = films_like(read_table(spark, args.input), args.title)

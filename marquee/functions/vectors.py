@@ -16,9 +16,3 @@ def sparse_distance(a: Column, b: Column) -> Column:
         F.map_zip_with(a, b, lambda _, x, y: F.coalesce(x, F.lit(0.0)) - F.coalesce(y, F.lit(0.0)))
     )
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d * d))
-
-
-def dense_distance(a: Column, b: Column) -> Column:
-    """Euclidean distance of two equally long numeric arrays, in double."""
-    diffs = F.zip_with(a, b, lambda x, y: x.cast("double") - y.cast("double"))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d * d))

@@ -24,7 +24,7 @@ from marquee.operators.snapshots import merge_snapshots, snapshot_changes
 from marquee.plans.common import build_and_write, built_catalog, catalog, film_rows
 from marquee.session import scratch_path
 from marquee.sources.csv_export import read_csv_text, write_csv_text
-from marquee.sources.tables import input_table, read_table, write_table
+from marquee.sources.tables import input_table, path_exists, read_table, write_table
 from marquee.spec import FILLED_COLUMNS, RAW_COLUMNS, TRIMMED_SPEC
 
 
@@ -60,13 +60,14 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog(spark, folder)
 
 
-def catalog_from_csv(spark: SparkSession, export: str, target: str, overwrite: bool = False) -> DataFrame:
+def catalog_from_csv(spark: SparkSession, export: str, target: str, overwrite: bool = False, multi_line: bool = True) -> DataFrame:
     """Build the catalog from the CSV export at ``export``, store it at ``target`` and open it.
 
     An existing target is an error unless ``overwrite`` is set; rejected rows
-    are written beside it.
+    are written beside it. Without ``multi_line`` a large file is read by many
+    tasks, which is right only if no value holds a line break.
     """
-    raw = read_csv_text(spark, export).select(*RAW_COLUMNS)
+    raw = read_csv_text(spark, export, multi_line).select(*RAW_COLUMNS)
     build_and_write(raw, target, mode="overwrite" if overwrite else "errorifexists")
     return read_table(spark, target)
 
@@ -99,18 +100,25 @@ def outcome_counts(raw: DataFrame) -> DataFrame:
     return rejected.unionByName(accepted).select("reason", F.col("rows").cast("bigint"))
 
 
-def catalog_quality_history(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_quality_history(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Rejected and accepted rows of each catalog build, and the change from the build before.
 
     The first build has the raw export alone, each later one also the snapshots
     up to its date. Counts are added to a written history build by build, so a
-    bad export shows before its catalog replaces the last one.
+    bad export shows before its catalog replaces the last one. ``history`` is the
+    folder that keeps them from one run to the next; builds it has aren't counted again.
     """
     films, updates = film_rows(spark, folder), input_table(spark, folder, "film_updates")
     dates = [row[0] for row in updates.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    history = scratch_path(spark, "quality-history")
+    history = history or scratch_path(spark, "quality-history")
+    layout = "build int, snapshot_date date, reason string, rows bigint"
+    counted = set()
+    if path_exists(spark, history):
+        counted = {row[0] for row in spark.read.schema(layout).parquet(history).select("snapshot_date").distinct().collect()}
     reasons = spark.createDataFrame([(reason,) for reason in (*REASONS, "accepted")], "reason string")
     for build, date in enumerate([None, *dates]):
+        if date in counted:
+            continue
         known = updates.where(F.col("snapshot_date") <= F.lit(date)) if date else updates.limit(0)
         counts = reasons.join(outcome_counts(merge_snapshots(films, known)), "reason", "left")
         counts.select(

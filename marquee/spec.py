@@ -66,19 +66,6 @@ DISPLAY_COLUMNS = (
     "genres",
 )
 
-# Reasons a raw row is kept out of the catalog, in the order they are tested.
-REJECTION_REASONS = (
-    "bad_vote_average",
-    "bad_status",
-    "bad_release_year",
-    "bad_revenue",
-    "bad_runtime",
-    "bad_popularity",
-    "no_poster",
-    "duplicate_id",
-)
-
-
 @dataclass(frozen=True)
 class FeatureSpec:
     """How catalog rows become feature vectors.

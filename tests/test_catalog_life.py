@@ -5,6 +5,7 @@ import os
 
 import pytest
 from golden import GOLDEN, raw_frame
+from pyspark.sql import functions as F
 
 from marquee.__main__ import main
 from marquee.operators.joins import spread_join
@@ -13,7 +14,7 @@ from marquee.plans.catalog import catalog_from_csv, catalog_quality_history
 from marquee.plans.common import catalog, rejected_path
 from marquee.plans.recommend import recommendation_changes
 from marquee.session import scratch_path
-from marquee.sources.csv_export import write_csv_text
+from marquee.sources.csv_export import read_csv_text, write_csv_text
 from marquee.sources.tables import read_table
 
 
@@ -86,6 +87,32 @@ def test_quality_history_counts_every_row(spark, data_dir):
         assert row["change"] == (None if before is None else row["rows"] - before)
 
 
+def test_quality_history_is_kept_between_runs(spark):
+    folder, history = scratch_path(spark, "input"), scratch_path(spark, "history")
+    raw_frame(spark, GOLDEN).write.parquet(f"{folder}/film_rows.parquet")
+    updates = raw_frame(spark, GOLDEN[:1]).selectExpr("* EXCEPT (status)", "'Canceled' AS status", "DATE'2026-03-02' AS snapshot_date")
+    updates.limit(0).write.parquet(f"{folder}/film_updates.parquet")
+    for _ in range(2):
+        assert catalog_quality_history(spark, folder, history).count() == 9
+    updates.write.mode("append").parquet(f"{folder}/film_updates.parquet")
+    found = catalog_quality_history(spark, folder, history)
+    assert found.count() == 18 and {row["reason"]: row["change"] for row in found.where("change <> 0").collect()} == {"accepted": -1, "bad_status": 1}
+
+
+def test_one_file_without_line_breaks_is_read_by_many_tasks(spark):
+    export, target = scratch_path(spark, "export-csv"), scratch_path(spark, "catalog")
+    write_csv_text(raw_frame(spark, GOLDEN * 40).coalesce(1), export)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        tasks = [read_csv_text(spark, export, lines).select(F.spark_partition_id()).distinct().count() for lines in (True, False)]
+        found = ids(catalog_from_csv(spark, export, target, multi_line=False))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks[0] == 1 and tasks[1] > 4
+    assert found == ["1", "2", "3", "4", "5", "6"]
+
+
 def test_no_updates_change_no_recommendation(spark):
     folder = scratch_path(spark, "input")
     films = raw_frame(spark, GOLDEN)

@@ -19,10 +19,12 @@ SEARCH_SCHEMA = "request_id bigint, query string"
 REC_SCHEMA = "request_id bigint, client_id bigint, ts timestamp, title string"
 SUGGESTION_SCHEMA = "request_id bigint, rank int, title string"
 RESULT_SCHEMA = "request_id bigint, rank int, id string, euclidean_distance float"
+# Answering has a fixed cost per micro-batch, so small files are answered together.
+BATCH_SIZE = 256 * 2**20
 
 
 def request_stream(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    return stream_table(spark, folder, table, schema).dropDuplicates(["request_id"])
+    return stream_table(spark, folder, table, schema, BATCH_SIZE).dropDuplicates(["request_id"])
 
 
 def _run(stream: DataFrame, answer, output: str, checkpoint: str) -> None:

@@ -6,6 +6,7 @@ from marquee.operators.catalog import CatalogBuild
 from marquee.operators.search import suggest
 from marquee.operators.sessions import debounce
 from marquee.session import scratch_path
+from marquee.sources.batches import finished_batches
 from marquee.sources.tables import input_table
 from marquee.streaming import keystrokes as ks
 from marquee.streaming import lateness
@@ -26,6 +27,23 @@ def test_autocomplete_stream_equals_batch_and_restarts(spark, data_dir):
     assert first == again == batch
 
 
+def test_small_request_files_are_answered_together(spark, golden_raw, tmp_path):
+    cat = CatalogBuild(golden_raw).catalog.cache()
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def arrive(first):
+        # Made-up requests; each file repeats one request of the file before.
+        for file in range(first, first + 4):
+            rows = spark.createDataFrame([(file, "amber"), (file + 1, "amber")], rq.SEARCH_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/search_requests.parquet")
+
+    for run in (1, 2):
+        arrive(4 * run)
+        answers = rq.run_autocomplete_stream(spark, folder, cat, out, cp)
+        assert answers.count() == 3 * (4 * run + 1)
+        assert len(finished_batches(spark, out)) == run
+
+
 def test_debounce_stream_emits_closed_bursts_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     out, cp = scratch_path(spark, "d-out"), scratch_path(spark, "d-cp")

@@ -90,6 +90,18 @@ def test_debounce_stream_over_several_files(spark):
     assert got == sorted(want)
 
 
+def test_small_keystroke_files_read_out_of_order_lose_nothing(spark, tmp_path):
+    import datetime as dt
+
+    start = dt.datetime(2026, 3, 2, 12)
+    # Made-up values of the search box, an hour apart, the newest written first.
+    for file, hour in enumerate((3, 1, 2, 0)):
+        rows = [(hour, 1, start + dt.timedelta(hours=hour), f"q{hour}")]
+        spark.createDataFrame(rows, ks.KEYSTROKE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / f"keys-{file}.parquet"))
+    found = ks.run_debounce(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp"), table="keys-*")
+    assert sorted(row.query for row in found.collect()) == ["q0", "q1", "q2"]
+
+
 def test_recommendation_export_keeps_order_and_empty_lists(spark, data_dir):
     from marquee.plans.recommend import export_recommendations_json, recommend_batch
 

@@ -102,6 +102,24 @@ def test_small_keystroke_files_read_out_of_order_lose_nothing(spark, tmp_path):
     assert sorted(row.query for row in found.collect()) == ["q0", "q1", "q2"]
 
 
+def test_latest_lists_from_several_files_in_one_micro_batch(spark, golden_raw, tmp_path):
+    import datetime as dt
+
+    start = dt.datetime(2026, 3, 2, 12)
+    # Made-up values of the search box; the last one closes the others.
+    typed = [(1, 1, 0, "zzz"), (2, 1, 5, "blue"), (3, 2, 0, "amber"), (4, 2, 5, ""), (5, 3, 9, "ii"), (6, 4, 999, "x")]
+    for event, client, second, query in typed:
+        rows = [(event, client, start + dt.timedelta(seconds=second), query)]
+        frame = spark.createDataFrame(rows, ks.KEYSTROKE_SCHEMA).coalesce(1)
+        frame.write.mode("append").parquet(str(tmp_path / "in" / "search_keystrokes.parquet"))
+    cat, out = CatalogBuild(golden_raw).catalog.cache(), str(tmp_path / "out")
+    for _ in range(2):
+        ks.run_latest_suggestions(spark, str(tmp_path / "in"), cat, out, str(tmp_path / "cp"))
+        assert _rows(ks.latest_lists(spark, out)) == [(1, 1, "Blue Hour"), (3, 1, "Amber Road II")]
+    # One micro-batch reads all files, another one closes their bursts.
+    assert len(finished_batches(spark, out)) == 2
+
+
 def test_recommendation_export_keeps_order_and_empty_lists(spark, data_dir):
     from marquee.plans.recommend import export_recommendations_json, recommend_batch
 

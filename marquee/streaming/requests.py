@@ -29,7 +29,10 @@ def request_stream(spark: SparkSession, folder: str, table: str, schema: str) ->
 
 def _run(stream: DataFrame, answer, output: str, checkpoint: str) -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Answering reads the requests more than once.
+        batch = batch.persist()
         write_batch(answer(batch), output, batch_id)
+        batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(each_batch)

@@ -3,9 +3,11 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 from golden import GOLDEN, raw_frame
 from pyspark.sql import functions as F
 
+from marquee.operators import ranks
 from marquee.operators.ranks import film_ranks
 from marquee.operators.together import asked_together
 from marquee.plans import clients
@@ -31,6 +33,19 @@ def test_ranks_equal_a_full_sort(spark):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def test_films_asked_for_with_one_seed_share_its_distances(monkeypatch):
+    rows = np.random.default_rng(7).random((300, 3))
+    films = pd.DataFrame({"ids": [np.arange(300).astype(str).astype(object)], "sizes": [np.full(300, 3)]})
+    films["keys"], films["values"] = [np.tile(np.arange(3), 300)], [rows.ravel()]
+    far = np.sqrt(((rows - rows[0]) ** 2).sum(1)).astype(np.float32)
+    seeds = pd.DataFrame({"seed_id": ["0"], "keys": [np.arange(3)], "values": [rows[0]], "ids": [films["ids"][0][1:]], "distances": [far[1:]]})
+    measured, squares = [], ranks._squares
+    monkeypatch.setattr(ranks, "_squares", lambda a, a_sq, b, b_sq: measured.append(len(a) * len(b)) or squares(a, a_sq, b, b_sq))
+    found = ranks._films_before(seeds, films)
+    assert sum(measured) == 300
+    assert found["before"].tolist() == [int((far[1:] < distance).sum()) for distance in far[1:]]
+
+
 def test_films_asked_together_equal_brute_force(spark):
     random = np.random.default_rng(6)
     asked = {(client, str(film)) for client in range(40) for film in random.integers(1, 30, 5)}

@@ -130,3 +130,17 @@ def test_a_client_with_one_film_gets_its_neighbours(spark, data_dir):
     expected = single.join(table, "seed_id").select("client_id", "rank", "id", "euclidean_distance", "seed_id")
     found = clients.client_recommendations(spark, folder).join(single.select("client_id"), "client_id", "left_semi")
     assert expected.count() > 0 and sorted(expected.collect()) == sorted(found.collect())
+
+
+def test_only_films_whose_lists_end_too_early_are_searched_again(spark, monkeypatch):
+    from marquee.operators import merged
+
+    # A crowd of films the client knows, and a lone one with others around it.
+    places = {**{str(film): film / 100 for film in range(20)}, "99": 100.0, **{str(100 + film): 101.0 + film for film in range(20)}}
+    catalog = spark.createDataFrame([(film, {0: place}) for film, place in places.items()], "id string, features map<int,double>")
+    seeds = spark.createDataFrame([(1, film) for film in places if int(film) < 100], "client_id bigint, seed_id string")
+    searched, search = [], merged.neighbor_table
+    monkeypatch.setattr(merged, "neighbor_table", lambda vectors, *rest: searched.append(vectors.count()) or search(vectors, *rest))
+    found = merged_recommendations(catalog, seeds).orderBy("rank").collect()
+    assert searched[0] == 21 and set(searched[1:]) == {20}
+    assert [(row["id"], row["seed_id"]) for row in found] == [(str(100 + at), "99") for at in range(8)]
